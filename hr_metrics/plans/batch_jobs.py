@@ -15,7 +15,7 @@ from hr_metrics.operators.masking import mask_columns
 from hr_metrics.operators.quality import department_name_variants, headcount_quality_report
 from hr_metrics.plans import loads, pages, refresh
 from hr_metrics.plans.result_store import ResultStore, utc
-from hr_metrics.plans.sql_helpers import CONFORMED_ATTRITION_CTE, CONFORMED_HEADCOUNT_CTE
+from hr_metrics.plans.sql_helpers import CONFORMED_ATTRITION_CTE, CONFORMED_HEADCOUNT_CTE, CONFORMED_RECRUITING_CTE
 from hr_metrics.plans.workspace import join, new_run_dir
 from hr_metrics.sources.csv_files import read_csv, write_csv
 from hr_metrics.sources.tables import SCHEMAS, read_table
@@ -220,3 +220,35 @@ def run_department_name_variants(spark: SparkSession, tables_dir: str) -> DataFr
 
 def schema_of(name: str):
     return SCHEMAS[name]
+
+
+HEADCOUNT_INCREMENTAL_MERGE_SQL = HEADCOUNT_LOAD_SQL
+
+RECRUITING_LOAD_SQL = f"""
+WITH {CONFORMED_RECRUITING_CTE}
+SELECT *, applied_count >= phone_screen_count AND phone_screen_count >= interview_count
+          AND interview_count >= offer_count AND offer_count >= hired_count AS monotone
+FROM rf_conformed
+"""
+
+RECRUITING_PAGE_SQL = """
+WITH s AS (SELECT CAST(sum(applied_count) AS BIGINT) AS a1, CAST(sum(phone_screen_count) AS BIGINT) AS a2,
+                  CAST(sum(interview_count) AS BIGINT) AS a3, CAST(sum(offer_count) AS BIGINT) AS a4,
+                  CAST(sum(hired_count) AS BIGINT) AS a5 FROM recruiting_funnel),
+g AS (SELECT *, greatest(coalesce(a1, -1), coalesce(a2, -1), coalesce(a3, -1), coalesce(a4, -1), coalesce(a5, -1)) AS m FROM s)
+SELECT stage, count, CAST(CASE WHEN m <= 0 OR count IS NULL THEN NULL
+                               ELSE ((2000 * count + m) // (2 * m)) / 10 END AS DECIMAL(38,1)) AS conversion_rate_pct
+FROM g, LATERAL (VALUES ('applied', a1), ('phone_screen', a2), ('interview', a3), ('offer', a4), ('hired', a5)) t(stage, count)
+"""
+
+DEPARTMENT_NAME_VARIANTS_SQL = """
+WITH s AS (
+  SELECT department AS spelling, count(*) AS rows FROM (
+    SELECT department FROM headcount_daily UNION ALL SELECT department FROM attrition_monthly
+    UNION ALL SELECT department FROM recruiting_funnel) WHERE department IS NOT NULL GROUP BY department
+),
+n AS (SELECT *, lower(regexp_replace(regexp_replace(spelling, '^\\s+|\\s+$', '', 'g'), '\\s+', ' ', 'g')) AS normal_form FROM s),
+c AS (SELECT *, count(*) OVER (PARTITION BY normal_form) AS variants,
+             first(spelling ORDER BY rows DESC, spelling ASC) OVER (PARTITION BY normal_form) AS canonical FROM n)
+SELECT normal_form, spelling, rows, canonical FROM c WHERE variants >= 2
+"""

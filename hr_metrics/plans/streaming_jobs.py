@@ -12,6 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hr_metrics.plans.sql_helpers import CONFORMED_HEADCOUNT_CTE
 from hr_metrics.plans.workspace import join, new_run_dir
 from hr_metrics.sources.replay import replay
 from hr_metrics.sources.tables import SCHEMAS, read_table
@@ -90,3 +91,22 @@ def run_cache_stream_latest(spark: SparkSession, tables_dir: str, slices: int =
     if query is not None:
         query.stop()
     return sink.result()
+
+
+# Final results of the three streams stated as batch SQL (DuckDB) over the whole stored tables.
+REQUEST_STREAM_COUNTS_SQL = """
+WITH r AS (SELECT DISTINCT ON (request_id) * FROM page_requests
+           WHERE received_at <= time_bucket(INTERVAL 1 HOUR, requested_at) + INTERVAL 25 HOUR)
+SELECT page, time_bucket(INTERVAL 1 HOUR, requested_at) AS window_start, count(*) AS requests
+FROM r GROUP BY page, time_bucket(INTERVAL 1 HOUR, requested_at)
+"""
+
+HEADCOUNT_STREAM_TOTALS_SQL = f"""
+WITH {CONFORMED_HEADCOUNT_CTE}
+SELECT department, date, CAST(sum(headcount) AS BIGINT) AS headcount FROM hc_conformed GROUP BY department, date
+"""
+
+CACHE_STREAM_LATEST_SQL = """
+SELECT DISTINCT ON (cache_key) cache_key, data_json, row_count, computed_at, expires_at
+FROM cache_puts ORDER BY cache_key, computed_at DESC
+"""

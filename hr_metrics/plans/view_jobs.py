@@ -12,6 +12,7 @@ from hr_metrics.operators import views as vw
 from hr_metrics.operators.quality import saved_views_validate
 from hr_metrics.plans.refresh import view_results_materialize
 from hr_metrics.plans.result_store import ResultStore
+from hr_metrics.plans.sql_helpers import pct_sql
 from hr_metrics.plans.workspace import join, new_run_dir
 from hr_metrics.sources.tables import read_table
 
@@ -190,3 +191,145 @@ FROM r GROUP BY role, page
 def run_request_heavy_views(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
     """The saved views with the most requests."""
     return us.request_heavy_views(_t(spark, tables_dir, "page_requests"), k)
+
+
+# Normalized and keyed views as a SQL common table expression (DuckDB), for the same as_of.
+KEYED_VIEWS_CTE = f"""
+nv AS ({NORMALIZE_VIEWS_SQL}),
+keyed AS (
+  SELECT *, CASE WHEN report IS NOT NULL THEN report || '_' || left(sha256(to_json({{
+      'departments': list_sort(list_distinct(departments)), 'employment_type': employment_type,
+      'end_date': end_date, 'levels': list_sort(list_distinct(levels)), 'start_date': start_date}})::VARCHAR), 16)
+    END AS cache_key
+  FROM (SELECT *, CASE page WHEN 'headcount' THEN 'headcount_trend' WHEN 'attrition' THEN 'attrition_trend'
+                            WHEN 'recruiting' THEN 'funnel_summary' END AS report FROM nv)
+),
+sel AS (
+  SELECT DISTINCT report, cache_key, list_sort(list_distinct(departments)) AS departments,
+         list_sort(list_distinct(levels)) AS levels, employment_type, start_date, end_date,
+         CASE WHEN regexp_full_match(start_date, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+              THEN CAST(try_strptime(start_date, '%Y-%m-%d') AS DATE) END AS s,
+         CASE WHEN regexp_full_match(end_date, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+              THEN CAST(try_strptime(end_date, '%Y-%m-%d') AS DATE) END AS e
+  FROM keyed WHERE cache_key IS NOT NULL
+)"""
+
+VIEW_CACHE_KEYS_SQL = f"WITH {KEYED_VIEWS_CTE} SELECT view_id, report, cache_key FROM keyed"
+
+APPLY_VIEWS_HEADCOUNT_SQL = f"""
+WITH {KEYED_VIEWS_CTE}
+SELECT v.cache_key, h.date, h.department, h.level, CAST(sum(h.headcount) AS BIGINT) AS headcount
+FROM sel v JOIN headcount_daily h
+  ON (len(v.departments) = 0 OR list_contains(v.departments, h.department))
+ AND (len(v.levels) = 0 OR list_contains(v.levels, h.level))
+ AND (v.employment_type IS NULL OR h.employment_type = v.employment_type)
+ AND h.date BETWEEN v.s AND v.e
+WHERE v.report = 'headcount_trend'
+GROUP BY v.cache_key, h.date, h.department, h.level
+"""
+
+APPLY_VIEWS_ATTRITION_SQL = f"""
+WITH {KEYED_VIEWS_CTE}
+SELECT v.cache_key, a.year_month, a.department, a.attrition_rate_pct, a.rolling_12m_attrition_rate_pct
+FROM sel v JOIN attrition_monthly a
+  ON (len(v.departments) = 0 OR list_contains(v.departments, a.department))
+ AND a.year_month >= left(v.start_date, 7) AND a.year_month <= left(v.end_date, 7)
+WHERE v.report = 'attrition_trend' AND v.s IS NOT NULL AND v.e IS NOT NULL
+"""
+
+APPLY_VIEWS_FUNNEL_SQL = f"""
+WITH {KEYED_VIEWS_CTE},
+k AS (SELECT * FROM sel WHERE report = 'funnel_summary'),
+m AS (
+  SELECT k.cache_key, sum(f.applied_count) AS a1, sum(f.phone_screen_count) AS a2, sum(f.interview_count) AS a3,
+         sum(f.offer_count) AS a4, sum(f.hired_count) AS a5
+  FROM k JOIN recruiting_funnel f
+    ON (len(k.departments) = 0 OR list_contains(k.departments, f.department))
+   AND f.year_month >= left(k.start_date, 7) AND f.year_month <= left(k.end_date, 7)
+  WHERE k.s IS NOT NULL AND k.e IS NOT NULL
+  GROUP BY k.cache_key
+),
+s AS (SELECT k.cache_key, CAST(a1 AS BIGINT) AS a1, CAST(a2 AS BIGINT) AS a2, CAST(a3 AS BIGINT) AS a3,
+             CAST(a4 AS BIGINT) AS a4, CAST(a5 AS BIGINT) AS a5,
+             greatest(coalesce(a1, -1), coalesce(a2, -1), coalesce(a3, -1), coalesce(a4, -1), coalesce(a5, -1)) AS g
+      FROM k LEFT JOIN m ON k.cache_key = m.cache_key)
+SELECT cache_key, stage, ordinal, count,
+       {pct_sql("count", "CASE WHEN g < 0 THEN NULL ELSE g END")} AS conversion_rate_pct
+FROM s, LATERAL (VALUES ('applied', 1, a1), ('phone_screen', 2, a2), ('interview', 3, a3), ('offer', 4, a4),
+                        ('hired', 5, a5)) t(stage, ordinal, count)
+"""
+
+READ_THROUGH_SQL = f"""
+WITH {KEYED_VIEWS_CTE},
+r AS (SELECT DISTINCT ON (request_id) request_id, requested_at, view_id FROM page_requests),
+rk AS (SELECT r.request_id, r.requested_at, k.cache_key FROM r LEFT JOIN keyed k ON r.view_id = k.view_id),
+w AS (SELECT DISTINCT cache_key, computed_at, expires_at FROM cache_puts)
+SELECT rk.request_id, rk.requested_at, rk.cache_key,
+       CASE WHEN w.computed_at IS NOT NULL AND (w.expires_at IS NULL OR w.expires_at > rk.requested_at)
+            THEN 'cache' ELSE 'compute' END AS served_from
+FROM rk ASOF LEFT JOIN w ON rk.cache_key = w.cache_key AND rk.requested_at >= w.computed_at
+"""
+
+CACHE_HIT_RATE_SQL = f"""
+WITH t AS ({READ_THROUGH_SQL})
+SELECT CAST(requested_at AT TIME ZONE 'UTC' AS DATE) AS day, count(DISTINCT request_id) AS requests,
+       count(DISTINCT request_id) FILTER (WHERE cache_key IS NOT NULL) AS keyed,
+       count(DISTINCT request_id) FILTER (WHERE served_from = 'cache') AS hits,
+       {pct_sql("count(DISTINCT request_id) FILTER (WHERE served_from = 'cache')",
+                "count(DISTINCT request_id) FILTER (WHERE cache_key IS NOT NULL)")} AS hit_pct
+FROM t GROUP BY CAST(requested_at AT TIME ZONE 'UTC' AS DATE)
+"""
+
+CACHE_PAYLOAD_CHECK_SQL = """
+WITH d AS (SELECT DISTINCT * FROM cache_puts),
+j AS (SELECT *, CASE WHEN json_valid(data_json) AND json_type(data_json) = 'ARRAY'
+                     THEN CAST(json_array_length(data_json) AS BIGINT) END AS records FROM d)
+SELECT cache_key, computed_at, row_count, records,
+       CASE WHEN records IS NULL THEN 'invalid_json' WHEN row_count IS NULL THEN 'null_count'
+            WHEN row_count <> records THEN 'count_mismatch' ELSE 'ok' END AS status
+FROM j
+"""
+
+RECORDS_JSON_DECODE_SQL = """
+WITH d AS (SELECT DISTINCT * FROM cache_puts WHERE starts_with(cache_key, 'headcount_')
+           AND json_valid(data_json) AND json_type(data_json) = 'ARRAY'),
+u AS (SELECT cache_key, computed_at,
+             unnest(from_json(data_json, '[{"date":"VARCHAR","department":"VARCHAR","level":"VARCHAR","headcount":"BIGINT"}]')) AS r
+      FROM d)
+SELECT cache_key, computed_at, CAST(try_strptime(r.date, '%Y-%m-%d') AS DATE) AS date, r.department AS department,
+       r.level AS level, r.headcount AS headcount
+FROM u
+"""
+
+REQUEST_HEAVY_VIEWS_SQL = """
+WITH r AS (SELECT DISTINCT ON (request_id) * FROM page_requests WHERE view_id IS NOT NULL),
+c AS (SELECT view_id, CAST(count(*) AS DOUBLE) AS requests_estimate FROM r GROUP BY view_id)
+SELECT * FROM c ORDER BY requests_estimate DESC, view_id ASC LIMIT 20
+"""
+
+_VALID_DATE = "regexp_full_match({c}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') AND try_strptime({c}, '%Y-%m-%d') IS NOT NULL"
+
+SAVED_VIEWS_VALIDATE_SQL = f"""
+WITH known AS (SELECT DISTINCT department FROM headcount_daily WHERE department IS NOT NULL),
+items AS (SELECT view_id, unnest(departments) AS d FROM saved_views),
+unk AS (SELECT DISTINCT view_id FROM items
+        WHERE d IS NOT NULL AND d <> '' AND d <> 'All' AND d NOT IN (SELECT department FROM known)),
+r AS (
+  SELECT v.view_id, list_sort(list_filter([
+    CASE WHEN page IS NULL OR page NOT IN ('headcount', 'attrition', 'recruiting') THEN 'unknown_page' END,
+    CASE WHEN start_date IS NOT NULL AND start_date <> '' AND NOT coalesce({_VALID_DATE.format(c="start_date")}, false)
+         THEN 'bad_start_date' END,
+    CASE WHEN end_date IS NOT NULL AND end_date <> '' AND NOT coalesce({_VALID_DATE.format(c="end_date")}, false)
+         THEN 'bad_end_date' END,
+    CASE WHEN coalesce({_VALID_DATE.format(c="start_date")}, false) AND coalesce({_VALID_DATE.format(c="end_date")}, false)
+              AND try_strptime(start_date, '%Y-%m-%d') > try_strptime(end_date, '%Y-%m-%d') THEN 'reversed_range' END,
+    CASE WHEN employment_type IS NOT NULL AND employment_type NOT IN
+         ('All', 'Full-time', 'Part-time', 'Contractor', 'full_time', 'part_time', 'contractor')
+         THEN 'unknown_employment_type' END,
+    CASE WHEN len(list_filter(coalesce(levels, []::VARCHAR[]), lambda x: x IS NOT NULL AND x NOT IN
+         ('', 'All', 'IC1', 'IC2', 'IC3', 'IC4', 'IC5', 'M1', 'M2', 'M3', 'M4'))) > 0 THEN 'unknown_level' END,
+    CASE WHEN u.view_id IS NOT NULL THEN 'unknown_department' END], lambda x: x IS NOT NULL)) AS reasons
+  FROM saved_views v LEFT JOIN unk u ON v.view_id = u.view_id
+)
+SELECT view_id, len(reasons) = 0 AS valid, reasons FROM r
+"""
