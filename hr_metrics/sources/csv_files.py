@@ -42,5 +42,9 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False, sort_by: list
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read CSV written by write_csv with the declared schema."""
     read_opts = dict(CSV_OPTIONS)
+    # The parser hands an unquoted empty field over as its null marker and a quoted "" as the
+    # empty value; a marker that never occurs in text keeps the two apart, so null stays null
+    # and "" stays an empty string.
+    read_opts["nullValue"] = "\u0000"
     read_opts["emptyValue"] = ""
     return spark.read.schema(schema).options(**read_opts).csv(path)

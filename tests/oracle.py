@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import collections
 import datetime as dt
 import decimal
 import os
@@ -62,7 +63,7 @@ def assert_same(df, tables_dir: str, sql: str) -> None:
     d_cols, d_rows = duckdb_rows(tables_dir, sql)
     assert s_cols == d_cols, (s_cols, d_cols)
     a, b = normalized(s_rows), normalized(d_rows)
-    if a != b:
+    if collections.Counter(a) != collections.Counter(b):
         only_spark = [r for r in a if r not in b][:5]
         only_sql = [r for r in b if r not in a][:5]
         raise AssertionError(
