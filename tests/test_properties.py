@@ -250,3 +250,25 @@ def test_filters_reach_the_scan_and_no_python_in_plans(spark, tables):
                 rj.run_recruiting_kpis):
         p = _plan(job(spark, tables))
         assert "EvalPython" not in p and "PythonUDF" not in p
+
+
+def test_year_bucket_against_brute_force(spark):
+    import random
+
+    from hr_metrics.operators.views import year_bucket
+
+    rng = random.Random(7)
+    alphabet = list("0129 -/:a")
+    samples = ["".join(rng.choice(alphabet) for _ in range(rng.randint(0, 8))) for _ in range(500)]
+    samples += ["2021-03", " 2021-03", "2021/03", "2021-3", "2021-03-01", "202/-01", "20a1", "", "9", "a", "0000"]
+    got = dict(spark.createDataFrame([(s,) for s in samples], "t string").select("t", year_bucket(F.col("t"))).collect())
+
+    def brute(t):
+        best = -1
+        for y in range(10000):
+            if f"{y:04d}" > t:
+                break
+            best = y
+        return best
+
+    assert {s: got[s] for s in samples} == {s: brute(s) for s in samples}
