@@ -61,11 +61,12 @@ def headcount_trend(df: DataFrame, department=None, level=None, employment_type=
     return out.orderBy(F.col("date").asc(), F.col("department").asc_nulls_last(), F.col("level").asc_nulls_last())
 
 
-def _shares(grouped: DataFrame, key: str, partition: list[str] | None = None) -> DataFrame:
-    """Add pct_of_total: each group's share of the sum over its partition (the whole result by
-    default), 100 x part / total half-up to 1 decimal. The window sees one row per group."""
-    w = Window.partitionBy(*(partition or []))
-    return grouped.withColumn("pct_of_total", percent(F.col("headcount"), F.sum("headcount").over(w), 1))
+def _shares(grouped: DataFrame) -> DataFrame:
+    """Add pct_of_total: each group's share of the sum over all groups, 100 x part / total
+    half-up to 1 decimal. The total is a scalar subquery, so no single-partition window is
+    needed however many groups there are."""
+    total = grouped.agg(F.sum("headcount")).scalar()
+    return grouped.withColumn("pct_of_total", percent(F.col("headcount"), total, 1))
 
 
 def headcount_snapshot(df: DataFrame, as_of_date: DateLike) -> DataFrame:
@@ -75,7 +76,7 @@ def headcount_snapshot(df: DataFrame, as_of_date: DateLike) -> DataFrame:
     """
     day = to_date_value(as_of_date)
     grouped = df.where(F.col("date") == day).groupBy("department").agg(F.sum("headcount").alias("headcount"))
-    return _shares(grouped, "department").orderBy(
+    return _shares(grouped).orderBy(
         F.col("headcount").desc_nulls_last(), F.col("department").asc_nulls_last()
     )
 
@@ -91,7 +92,7 @@ def headcount_by_level(df: DataFrame, department=None) -> DataFrame:
     rows = df.where(F.col("date") == latest_date(df))
     rows = where_all(rows, [match_any(F.col("department"), department)])
     grouped = rows.groupBy("level").agg(F.sum("headcount").alias("headcount"))
-    return _shares(grouped, "level").orderBy(F.col("level").asc_nulls_last())
+    return _shares(grouped).orderBy(F.col("level").asc_nulls_last())
 
 
 def headcount_kpis(df: DataFrame, department=None, level=None, employment_type=None,
@@ -257,9 +258,10 @@ def headcount_growth_ranking(df: DataFrame, start_date: DateLike, end_date: Date
     ).where((F.col("has_start") == 1) & (F.col("has_end") == 1))
     agg = agg.withColumn("growth", F.col("end_headcount") - F.col("start_headcount"))
     order = [F.col("growth").desc_nulls_last(), F.col("department").asc_nulls_last()]
-    # The ranking window sees one row per department.
-    ranked = agg.withColumn("rank", F.row_number().over(Window.orderBy(*order)))
-    return ranked.where(F.col("rank") <= n).select(
+    # Top-n first (a partial sort per task), so the ranking window sees at most n rows.
+    top = agg.orderBy(*order).limit(n)
+    ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(*order)))
+    return ranked.select(
         "rank",
         "department",
         "start_headcount",

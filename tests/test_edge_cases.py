@@ -304,3 +304,24 @@ def test_exact_ratio_helper(spark):
     df = spark.createDataFrame([(1, 8), (-1, 8), (2, 3), (5, 0), (None, 3)], "n long, d long")
     out = [r[0] for r in df.select(half_up_ratio(F.col("n"), F.col("d"), 2)).collect()]
     assert out == [Decimal("0.13"), Decimal("-0.13"), Decimal("0.67"), None, None]
+
+
+def test_read_through_across_days(spark):
+    writes = puts(spark, [
+        ("headcount_trend_k", "[]", 0, ts(2024, 7, 1, 10), ts(2024, 7, 3)),
+        ("headcount_trend_k", "[]", 0, ts(2024, 7, 2, 9), ts(2024, 7, 2, 10)),
+        ("headcount_trend_k", "[]", 0, ts(2024, 7, 2, 9), ts(2024, 7, 2, 10)),  # exact repeat
+    ])
+    keys = spark.createDataFrame([(1, "headcount_trend_k")], "view_id long, cache_key string")
+    requests = spark.createDataFrame(
+        [
+            (1, ts(2024, 7, 1, 12), ts(2024, 7, 1, 12), 1, "headcount", "hr_partner"),  # first write live
+            (2, ts(2024, 7, 2, 8), ts(2024, 7, 2, 8), 1, "headcount", "hr_partner"),  # still the first write
+            (3, ts(2024, 7, 2, 11), ts(2024, 7, 2, 11), 1, "headcount", "hr_partner"),  # newest expired
+            (4, ts(2024, 7, 1, 9), ts(2024, 7, 1, 9), 1, "headcount", "hr_partner"),  # before any write
+            (5, ts(2024, 7, 1, 12), ts(2024, 7, 1, 12), None, "headcount", None),  # no saved view
+        ],
+        SCHEMAS["page_requests"],
+    )
+    served = {r.request_id: r.served_from for r in st.read_through(requests, keys, writes).collect()}
+    assert served == {1: "cache", 2: "cache", 3: "compute", 4: "compute", 5: "compute"}
