@@ -27,8 +27,14 @@ def _first_reason(checks: list[tuple[Column, str]]) -> Column:
     return out
 
 
-def _split(df: DataFrame, checks: list[tuple[Column, str]]) -> tuple[DataFrame, DataFrame]:
+def _split(df: DataFrame, checks: list[tuple[Column, str]],
+           route_by: list[str] | None = None) -> tuple[DataFrame, DataFrame]:
+    """Tag each row with its first failing check. With `route_by`, the tagged rows are
+    hash-partitioned on those columns first, so valid and quarantined rows come out of one
+    exchange (one scan when both are written by the same job)."""
     tagged = df.withColumn("reason", _first_reason(checks))
+    if route_by:
+        tagged = tagged.repartition(*route_by)
     valid = tagged.where(F.col("reason").isNull()).drop("reason")
     bad = tagged.where(F.col("reason").isNotNull())
     return valid, bad
@@ -52,10 +58,10 @@ def latest_per_grain(valid: DataFrame, grain: list[str], order: list[str]) -> Da
     ).select(*valid.columns)
 
 
-def split_headcount(df: DataFrame) -> tuple[DataFrame, DataFrame]:
+def split_headcount(df: DataFrame, route_by: list[str] | None = None) -> tuple[DataFrame, DataFrame]:
     """Conform headcount: drop invalid rows to quarantine; per grain keep the latest load, ties
     by largest headcount. Exact repeats collapse in the same aggregate."""
-    valid, bad = _split(df, headcount_checks())
+    valid, bad = _split(df, headcount_checks(), route_by)
     return latest_per_grain(valid, HEADCOUNT_GRAIN, ["loaded_at", "headcount"]), bad
 
 
@@ -78,10 +84,10 @@ def attrition_checks() -> list[tuple[Column, str]]:
     return checks
 
 
-def split_attrition(df: DataFrame) -> tuple[DataFrame, DataFrame]:
+def split_attrition(df: DataFrame, route_by: list[str] | None = None) -> tuple[DataFrame, DataFrame]:
     """Conform attrition: valid months and consistent counts; per month and department the
     latest load, ties by largest total."""
-    valid, bad = _split(df, attrition_checks())
+    valid, bad = _split(df, attrition_checks(), route_by)
     return latest_per_grain(valid, ATTRITION_GRAIN, ["loaded_at", "total_terminations"]), bad
 
 
@@ -104,10 +110,10 @@ def recruiting_checks() -> list[tuple[Column, str]]:
     return checks
 
 
-def split_recruiting(df: DataFrame) -> tuple[DataFrame, DataFrame]:
+def split_recruiting(df: DataFrame, route_by: list[str] | None = None) -> tuple[DataFrame, DataFrame]:
     """Conform recruiting rows: valid months, titles trimmed, repeats dropped, stage counts
     present; rows whose stages rise are kept with monotone = false."""
-    valid, bad = _split(df, recruiting_checks())
+    valid, bad = _split(df, recruiting_checks(), route_by)
     trimmed = valid.withColumn("job_title", trim_whitespace(F.col("job_title"))).dropDuplicates()
     monotone = F.lit(True)
     for a, b in zip(FUNNEL_COUNTS, FUNNEL_COUNTS[1:]):

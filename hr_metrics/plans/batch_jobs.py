@@ -66,11 +66,9 @@ def run_headcount_incremental_merge(spark: SparkSession, tables_dir: str, waterm
     base = _out(spark, out_dir, "headcount_merge")
     raw = _t(spark, tables_dir, "headcount_daily")
     w = F.lit(utc(watermark))
-    target = loads.load_headcount(spark, raw.where(F.col("loaded_at") <= w), join(base, "initial"))
-    mart_dir = join(base, "initial", "mart")
-    del target
-    return loads.merge_headcount_batch(spark, mart_dir, join(base, "state"), raw.where(F.col("loaded_at") > w),
-                                       utc(watermark))
+    loads.load_headcount(spark, raw.where(F.col("loaded_at") <= w), join(base, "initial"))
+    return loads.merge_headcount_batch(spark, loads.mart_dir(join(base, "initial")), join(base, "state"),
+                                       raw.where(F.col("loaded_at") > w), utc(watermark))
 
 
 def run_trend_csv_export(spark: SparkSession, tables_dir: str, department=EXPORT_DEPARTMENTS, level=None,

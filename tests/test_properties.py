@@ -216,10 +216,10 @@ def test_merge_is_restartable(spark, tables):
     base = _fresh(spark, "merge")
     first = bj.run_headcount_incremental_merge(spark, tables, out_dir=base)
     rows = collections.Counter(map(tuple, first.collect()))
-    from hr_metrics.plans.loads import merge_headcount_batch
+    from hr_metrics.plans.loads import mart_dir, merge_headcount_batch
 
     raw = read_table(spark, tables, "headcount_daily")
-    again = merge_headcount_batch(spark, os.path.join(base, "initial", "mart"), os.path.join(base, "state"),
+    again = merge_headcount_batch(spark, mart_dir(os.path.join(base, "initial")), os.path.join(base, "state"),
                                   raw.where(F.col("loaded_at") > F.lit(bj.MERGE_WATERMARK)), bj.MERGE_WATERMARK)
     assert collections.Counter(map(tuple, again.collect())) == rows
 
