@@ -254,9 +254,22 @@ def attrition_hotspots(attrition: DataFrame, threshold: float = 2.0) -> DataFram
     """Department-months whose conformed monthly rate lies more than `threshold` population
     standard deviations above the department's mean rate."""
     rows = conformed_attrition(attrition).where(F.col("attrition_rate_pct").isNotNull())
-    rows = rows.select("department", "year_month", F.col("attrition_rate_pct").cast("double").alias("rate"))
+    x = F.col("attrition_rate_pct")
     w = Window.partitionBy("department")
-    out = rows.withColumn("mean", F.avg("rate").over(w)).withColumn("sd", F.stddev_pop("rate").over(w))
+    # Sums run on the exact integers rate x 10^6, so the mean and deviation do not depend on the
+    # order in which partitions are added up; each is converted to double once at the end.
+    xi = (x * F.lit(1000000)).cast("decimal(38,0)")
+    n = F.count(F.lit(1)).over(w).cast("decimal(38,0)")
+    s1 = F.sum(xi).over(w)
+    s2 = F.sum(xi * xi).over(w)
+    scale = n.cast("double") * F.lit(1e6)
+    out = rows.select(
+        "department",
+        "year_month",
+        x.cast("double").alias("rate"),
+        (s1.cast("double") / scale).alias("mean"),
+        (F.sqrt((n * s2 - s1 * s1).cast("double")) / scale).alias("sd"),
+    )
     z = F.when(F.col("sd") != 0, (F.col("rate") - F.col("mean")) / F.col("sd"))
     out = out.withColumn("z", z)
     return out.withColumn("hotspot", F.coalesce(F.col("z") > F.lit(threshold), F.lit(False)))

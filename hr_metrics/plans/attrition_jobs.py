@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hr_metrics.operators import attrition as at
 from hr_metrics.operators.masking import mask_restricted
-from hr_metrics.plans.sql_helpers import CONFORMED_ATTRITION_CTE, mean6_sql
+from hr_metrics.plans.sql_helpers import CONFORMED_ATTRITION_CTE, CONFORMED_HEADCOUNT_CTE, mean6_sql, pct_sql
 from hr_metrics.sources.tables import read_table
 
 TREND_START = "2020-01-15"
@@ -208,3 +208,43 @@ SELECT department,
                 'total_terminations'))) > 0, false) AS restricted
 FROM g, p
 """
+
+
+# Least common multiple of 1..31, so mean daily bases of different months add up as integers.
+_DAYS_LCM = 72201776446800
+
+_RATES_BODY = f"""
+{CONFORMED_HEADCOUNT_CTE}, {CONFORMED_ATTRITION_CTE},
+daily AS (SELECT department, date, sum(headcount) AS t FROM hc_conformed GROUP BY department, date),
+b AS (SELECT department, strftime(date, '%Y-%m') AS year_month, CAST(sum(t) AS HUGEINT) AS s,
+             CAST(count(*) AS HUGEINT) AS n FROM daily GROUP BY department, strftime(date, '%Y-%m')),
+j AS (SELECT a.department, a.year_month, a.total_terminations AS tt, a.attrition_rate_pct AS stored, b.s, b.n,
+             CAST(substr(a.year_month, 1, 4) AS INTEGER) * 12 + CAST(substr(a.year_month, 6, 2) AS INTEGER) - 1 AS m,
+             CASE WHEN b.n > 0 THEN b.s * ({_DAYS_LCM} // b.n) END AS scaled
+      FROM at_conformed a LEFT JOIN b ON a.department = b.department AND a.year_month = b.year_month),
+r AS (SELECT *, sum(CASE WHEN scaled IS NOT NULL THEN tt END) OVER w AS st, count(scaled) OVER w AS c,
+             sum(scaled) OVER w AS ss
+      FROM j WINDOW w AS (PARTITION BY department ORDER BY m RANGE BETWEEN 11 PRECEDING AND CURRENT ROW)),
+rates AS (
+  SELECT department, year_month, tt AS total_terminations,
+         {pct_sql("s", "n", 6, 1)} AS base_headcount,
+         CAST({pct_sql("tt * n", "s", 2)} AS DECIMAL(38,2)) AS attrition_rate_pct,
+         CAST(CASE WHEN c > 0 THEN {pct_sql(f"st * c * {_DAYS_LCM}", "ss", 2)} END AS DECIMAL(38,2))
+           AS rolling_12m_attrition_rate_pct,
+         stored
+  FROM r
+)"""
+
+ATTRITION_RATES_SQL = f"""
+WITH {_RATES_BODY}
+SELECT department, year_month, total_terminations, base_headcount, attrition_rate_pct, rolling_12m_attrition_rate_pct
+FROM rates
+"""
+
+ATTRITION_RATE_AUDIT_SQL = f"""
+WITH {_RATES_BODY}
+SELECT department, year_month, stored, attrition_rate_pct AS recomputed,
+       CAST(stored - attrition_rate_pct AS DECIMAL(38,6)) AS diff,
+       coalesce(abs(stored - attrition_rate_pct) > 0.5, false) AS flagged
+FROM rates
+"""

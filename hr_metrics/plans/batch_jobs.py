@@ -250,3 +250,32 @@ c AS (SELECT *, count(*) OVER (PARTITION BY normal_form) AS variants,
              first(spelling ORDER BY rows DESC, spelling ASC) OVER (PARTITION BY normal_form) AS canonical FROM n)
 SELECT normal_form, spelling, rows, canonical FROM c WHERE variants >= 2
 """
+
+
+REFRESH_BACKFILL_SQL = f"""
+WITH days AS (SELECT CAST(d AS DATE) AS as_of
+              FROM generate_series(DATE '{BACKFILL_FIRST}', DATE '{BACKFILL_LAST}', INTERVAL 1 DAY) t(d)),
+v AS (SELECT as_of, CAST(as_of - INTERVAL 365 DAY AS DATE) AS s,
+             left(sha256('{{"departments":[],"employment_type":null,"end_date":"' || strftime(as_of, '%Y-%m-%d')
+                         || '","levels":[],"start_date":"' || strftime(as_of - INTERVAL 365 DAY, '%Y-%m-%d')
+                         || '"}}'), 16) AS digest,
+             (CAST(as_of AS TIMESTAMP) + INTERVAL 7 HOUR) AT TIME ZONE 'UTC' AS computed_at
+      FROM days),
+h AS (SELECT v.as_of, count(*) AS n FROM v JOIN (SELECT DISTINCT date, department, level FROM headcount_daily) x
+        ON x.date BETWEEN v.s AND v.as_of GROUP BY v.as_of),
+a AS (SELECT v.as_of, count(*) AS n FROM v JOIN attrition_monthly m
+        ON m.year_month >= strftime(v.s, '%Y-%m') AND m.year_month <= strftime(v.as_of, '%Y-%m') GROUP BY v.as_of),
+e AS (
+  SELECT 'headcount_trend_' || digest AS cache_key, 'headcount_trend' AS report, v.as_of,
+         CAST(coalesce(h.n, 0) AS BIGINT) AS row_count, computed_at FROM v LEFT JOIN h USING (as_of)
+  UNION ALL
+  SELECT 'attrition_trend_' || digest, 'attrition_trend', v.as_of, CAST(coalesce(a.n, 0) AS BIGINT), computed_at
+  FROM v LEFT JOIN a USING (as_of)
+  UNION ALL
+  SELECT 'funnel_summary_' || digest, 'funnel_summary', as_of, CAST(5 AS BIGINT), computed_at FROM v
+)
+SELECT cache_key, report, as_of, row_count, computed_at, computed_at + INTERVAL 24 HOUR AS expires_at,
+       computed_at + INTERVAL 24 HOUR > (CAST(DATE '{BACKFILL_LAST}' AS TIMESTAMP) + INTERVAL 7 HOUR) AT TIME ZONE 'UTC'
+         AS live
+FROM e
+"""

@@ -333,3 +333,10 @@ r AS (
 )
 SELECT view_id, len(reasons) = 0 AS valid, reasons FROM r
 """
+
+VIEW_RESULTS_MATERIALIZE_SQL = f"""
+SELECT (SELECT count(DISTINCT cache_key) FROM ({VIEW_CACHE_KEYS_SQL})) AS keys_refreshed,
+       (SELECT count(*) FROM ({APPLY_VIEWS_HEADCOUNT_SQL}))
+       + (SELECT count(*) FROM ({APPLY_VIEWS_ATTRITION_SQL}))
+       + (SELECT count(*) FROM ({APPLY_VIEWS_FUNNEL_SQL})) AS total_rows_cached
+"""

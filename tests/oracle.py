@@ -5,6 +5,7 @@ from __future__ import annotations
 import collections
 import datetime as dt
 import decimal
+import math
 import os
 
 import duckdb
@@ -54,6 +55,34 @@ def normalized(rows) -> list[tuple]:
     return sorted(out, key=lambda r: tuple((x is None, str(type(x)), str(x)) for x in r))
 
 
+def _close(x_rows, y_rows) -> bool:
+    """Equal as multisets when doubles may differ in their last bits: rows are matched on their
+    other values and their doubles compared with a relative tolerance."""
+
+    def split(row):
+        key = tuple("<double>" if isinstance(v, float) else _norm(v) for v in row)
+        return key, tuple(v for v in row if isinstance(v, float))
+
+    def grouped(rows):
+        out = collections.defaultdict(list)
+        for r in rows:
+            k, f = split(r)
+            out[k].append(f)
+        return out
+
+    gx, gy = grouped(x_rows), grouped(y_rows)
+    if gx.keys() != gy.keys():
+        return False
+    for k in gx:
+        xs, ys = sorted(gx[k]), sorted(gy[k])
+        if len(xs) != len(ys):
+            return False
+        for fx, fy in zip(xs, ys):
+            if not all(math.isclose(p, q, rel_tol=1e-9, abs_tol=1e-9) for p, q in zip(fx, fy)):
+                return False
+    return True
+
+
 def spark_rows(df) -> tuple[list[str], list[tuple]]:
     return df.columns, [tuple(r) for r in df.collect()]
 
@@ -63,7 +92,7 @@ def assert_same(df, tables_dir: str, sql: str) -> None:
     d_cols, d_rows = duckdb_rows(tables_dir, sql)
     assert s_cols == d_cols, (s_cols, d_cols)
     a, b = normalized(s_rows), normalized(d_rows)
-    if collections.Counter(a) != collections.Counter(b):
+    if collections.Counter(a) != collections.Counter(b) and not _close(s_rows, d_rows):
         only_spark = [r for r in a if r not in b][:5]
         only_sql = [r for r in b if r not in a][:5]
         raise AssertionError(
