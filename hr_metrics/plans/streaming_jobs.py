@@ -16,6 +16,7 @@ from hr_metrics.plans.sql_helpers import CONFORMED_HEADCOUNT_CTE
 from hr_metrics.plans.workspace import join, new_run_dir
 from hr_metrics.sources.replay import replay
 from hr_metrics.sources.tables import SCHEMAS, read_table
+from hr_metrics.streaming.headcount_state import headcount_totals_stream
 from hr_metrics.streaming.request_counts import request_counts_batch, request_counts_stream
 from hr_metrics.streaming.sinks import HeadcountTotalsSink, LatestWriteSink
 
@@ -65,7 +66,8 @@ def run_headcount_stream_totals(spark: SparkSession, tables_dir: str, slices: in
     sink = HeadcountTotalsSink(spark, join(base, "sink"))
 
     def start():
-        return (_stream(spark, "headcount_daily", landing).writeStream.foreachBatch(sink)
+        totals = headcount_totals_stream(_stream(spark, "headcount_daily", landing))
+        return (totals.writeStream.outputMode("update").foreachBatch(sink)
                 .option("checkpointLocation", ckpt).start())
 
     query = replay(read_table(spark, tables_dir, "headcount_daily"), "loaded_at", landing, slices, start,

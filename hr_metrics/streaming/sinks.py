@@ -12,13 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from hr_metrics.operators.conformance import HEADCOUNT_GRAIN, split_headcount
 from hr_metrics.operators.store import PUT_COLUMNS
-from hr_metrics.plans.upsert import replace_partitions, upsert_partitions
+from hr_metrics.plans.upsert import upsert_partitions
 from hr_metrics.plans.workspace import join
 from hr_metrics.sources.tables import SCHEMAS
 
-HEADCOUNT_MART = StructType(SCHEMAS["headcount_daily"].fields + [StructField("month", StringType())])
 TOTALS = StructType(
     [
         StructField("department", StringType()),
@@ -30,38 +28,34 @@ TOTALS = StructType(
 STORE = StructType(SCHEMAS["cache_puts"].fields + [StructField("bucket", LongType())])
 
 
-class HeadcountTotalsSink:
-    """Keeps the conformed headcount mart and the department-date totals derived from it.
+TOTALS_STORED = StructType(TOTALS.fields[:3] + [StructField("batch", LongType()), TOTALS.fields[3]])
+
 
-    Per batch: valid rows are upserted into the mart (a restatement replaces the earlier row of
-    its grain, never adds to it); the totals of every month the batch touched are recomputed
-    from the mart and replace those months of the totals table. Invalid rows are quarantined.
-    """
+class HeadcountTotalsSink:
+    """Upserts the absolute (department, date) totals a micro-batch emits into a totals table
+    partitioned by month. The newest batch wins per key; the table has one row per department
+    and date, so rewriting the touched months stays small."""
 
     def __init__(self, spark: SparkSession, base_dir: str):
         self.spark = spark
-        self.mart = join(base_dir, "mart")
         self.totals = join(base_dir, "totals")
         self.state = join(base_dir, "state")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        # The upsert reads the batch more than once; keep its rows (one per touched key) instead
+        # of running the stateful step again for each read.
         batch = batch.persist()
         try:
-            valid, bad = split_headcount(batch)
-            bad.write.mode("overwrite").parquet(join(self.state, "quarantine", f"batch={batch_id}"))
-            updates = valid.withColumn("month", F.date_format("date", "yyyy-MM"))
-            upsert_partitions(self.spark, self.mart, join(self.state, "mart_staging", f"batch={batch_id}"),
-                              updates, HEADCOUNT_MART, HEADCOUNT_GRAIN + ["month"], ["loaded_at", "headcount"], "month")
-            touched = updates.select("month").distinct()
-            mart = self.spark.read.schema(HEADCOUNT_MART).parquet(self.mart).join(touched, "month", "left_semi")
-            totals = mart.groupBy("department", "date", "month").agg(F.sum("headcount").alias("headcount"))
-            replace_partitions(self.spark, self.totals, join(self.state, "totals_staging", f"batch={batch_id}"),
-                               totals, TOTALS, "month")
+            updates = batch.withColumn("batch", F.lit(batch_id).cast("bigint")).withColumn(
+                "month", F.date_format("date", "yyyy-MM")
+            )
+            upsert_partitions(self.spark, self.totals, join(self.state, "staging", f"batch={batch_id}"), updates,
+                              TOTALS_STORED, ["department", "date", "month"], ["batch"], "month")
         finally:
             batch.unpersist()
 
     def result(self) -> DataFrame:
-        return self.spark.read.schema(TOTALS).parquet(self.totals).select("department", "date", "headcount")
+        return self.spark.read.schema(TOTALS_STORED).parquet(self.totals).select("department", "date", "headcount")
 
 
 class LatestWriteSink:
