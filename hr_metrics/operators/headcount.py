@@ -66,7 +66,8 @@ def _shares(grouped: DataFrame) -> DataFrame:
     half-up to 1 decimal. The total is a scalar subquery, so no single-partition window is
     needed however many groups there are."""
     total = grouped.agg(F.sum("headcount")).scalar()
-    return grouped.withColumn("pct_of_total", percent(F.col("headcount"), total, 1))
+    with_total = grouped.withColumn("_total", total)
+    return with_total.withColumn("pct_of_total", percent(F.col("headcount"), F.col("_total"), 1)).drop("_total")
 
 
 def headcount_snapshot(df: DataFrame, as_of_date: DateLike) -> DataFrame:
