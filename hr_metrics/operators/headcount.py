@@ -48,6 +48,13 @@ def filter_headcount(
     )
 
 
+def default_window(df: DataFrame, as_of: DateLike, days: int = 365) -> DataFrame:
+    """The default view's rows: dates from `as_of` minus `days` to `as_of`, inclusive (366 dates
+    by default, not twelve calendar months). `as_of` is explicit; nothing reads the clock."""
+    day = to_date_value(as_of)
+    return df.where(F.col("date").between(F.date_sub(day, days), day))
+
+
 def headcount_trend(df: DataFrame, department=None, level=None, employment_type=None,
                     start_date: DateLike = None, end_date: DateLike = None, ordered: bool = True) -> DataFrame:
     """Daily headcount per department and level after the optional filters, by date.

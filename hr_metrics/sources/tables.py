@@ -127,3 +127,30 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """
     schema = SCHEMAS[name]
     return conform(spark.read.schema(schema).parquet(table_path(tables_dir, name)), name)
+
+
+def read_catalog_table(spark: SparkSession, qualified_name: str, name: str) -> DataFrame:
+    """Read a mart registered in the session catalog (e.g. `hr.fct_headcount_daily`) and conform
+    it to the declared schema of `name`."""
+    return conform(spark.read.table(qualified_name), name)
+
+
+def read_jdbc(spark: SparkSession, url: str, table: str, name: str, partition_column: str | None = None,
+              lower_bound=None, upper_bound=None, num_partitions: int | None = None,
+              properties: dict[str, str] | None = None) -> DataFrame:
+    """Read a mart over JDBC and conform it. With a numeric or date partition column and its
+    bounds, Spark issues `num_partitions` range queries in parallel instead of one; the declared
+    schema is passed as `customSchema` so unbounded numerics keep their scale."""
+    schema = SCHEMAS[name]
+    custom = ", ".join(f"{f.name} {f.dataType.simpleString().upper()}" for f in schema.fields)
+    reader = spark.read.format("jdbc").option("url", url).option("dbtable", table).option("customSchema", custom)
+    if partition_column is not None:
+        reader = (
+            reader.option("partitionColumn", partition_column)
+            .option("lowerBound", str(lower_bound))
+            .option("upperBound", str(upper_bound))
+            .option("numPartitions", str(num_partitions or 1))
+        )
+    for k, v in (properties or {}).items():
+        reader = reader.option(k, v)
+    return conform(reader.load(), name)

@@ -272,3 +272,58 @@ def test_year_bucket_against_brute_force(spark):
         return best
 
     assert {s: got[s] for s in samples} == {s: brute(s) for s in samples}
+
+
+def test_store_purge_and_read_through(spark, tables):
+    marts = [read_table(spark, tables, n) for n in ("headcount_daily", "attrition_monthly", "recruiting_funnel")]
+    store = ResultStore(spark, _fresh(spark, "purge"))
+    d1, d2 = dt.date(2024, 6, 29), dt.date(2024, 6, 30)
+    refresh_backfill(store, *marts, d1, d2)
+    later = dt.datetime(2024, 6, 30, 12, tzinfo=dt.timezone.utc)
+    live_before = {r.cache_key for r in store.live(later).collect()}
+    kept = {r.cache_key for r in store.purge(later, "dead").collect()}
+    assert kept == live_before and len(kept) == 3  # the first day's entries have expired
+    assert {r.cache_key for r in store.live(later).collect()} == live_before
+
+    from hr_metrics.plans.refresh import default_view_keys
+
+    wanted_keys = [default_view_keys(d2)["headcount_trend"], "headcount_trend_missing"]
+    keys = spark.createDataFrame([(k,) for k in wanted_keys], "cache_key string")
+
+    def compute(missing):
+        trend = hc.headcount_trend(marts[0], start_date="2024-06-01", end_date="2024-06-30", ordered=False)
+        keyed = trend.withColumn("cache_key", F.lit("headcount_trend_missing"))
+        return keyed.join(missing, "cache_key", "left_semi")
+
+    rows, decisions = store.serve("headcount_trend", keys, later, compute)
+    served = {r.cache_key: r.served_from for r in decisions.collect()}
+    assert served == {wanted_keys[0]: "cache", "headcount_trend_missing": "compute"}
+    stored = rows.where(F.col("cache_key") == wanted_keys[0]).drop("cache_key")
+    direct = hc.headcount_trend(marts[0], start_date=d2 - dt.timedelta(days=365), end_date=d2, ordered=False)
+    assert collections.Counter(map(tuple, stored.collect())) == collections.Counter(map(tuple, direct.collect()))
+    assert store.purge(later, "all").count() == 0
+    assert store.live(later).count() == 0
+
+
+def test_first_only_keeps_first_item(spark, tables):
+    views = read_table(spark, tables, "saved_views")
+    norm = vw.normalize_views(views, vj.VIEWS_AS_OF, first_only=True)
+    assert norm.where(F.size("departments") > 1).count() == 0
+    full = {r.view_id: r.departments for r in vw.normalize_views(views, vj.VIEWS_AS_OF).collect()}
+    first = {r.view_id: r.departments for r in norm.collect()}
+    assert all(first[k] == full[k][:1] for k in full)
+
+
+def test_default_window_spans_366_dates(spark, tables):
+    rows = hc.default_window(read_table(spark, tables, "headcount_daily"), "2024-12-31")
+    lo, hi = rows.agg(F.min("date"), F.max("date")).first()
+    assert (lo, hi) == (dt.date(2024, 1, 1), dt.date(2024, 12, 31))
+
+
+def test_catalog_table_reads_conformed(spark, tables):
+    from hr_metrics.sources.tables import read_catalog_table
+
+    name = f"column_policies_{uuid.uuid4().hex[:8]}"
+    read_table(spark, tables, "column_policies").createOrReplaceTempView(name)
+    df = read_catalog_table(spark, name, "column_policies")
+    assert df.columns == ["role", "table_name", "column_name", "action"] and df.count() == 6
