@@ -11,6 +11,7 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hr_metrics.operators import attrition as at
 from hr_metrics.operators import headcount as hc
@@ -39,9 +40,12 @@ def headcount_page(spark: SparkSession, headcount: DataFrame, out_dir: str, depa
                start_date=start_date, end_date=end_date)
     trend = _materialize(spark, hc.headcount_trend(headcount, **sel), join(out_dir, "trend"))
     first_dept = departments[0] if isinstance(departments, (list, tuple)) and departments else departments or None
+    # The headline numbers and the end-of-range date come from the written trend (the filtered
+    # rows already summed per date, department and level); only the snapshot and the level split
+    # read the mart again, each for a single date.
     side = {
-        "kpis": hc.headcount_kpis(headcount, **sel),
-        "snapshot": hc.snapshot_at_range_end(headcount, **sel),
+        "kpis": hc.headcount_kpis(trend),
+        "snapshot": hc.headcount_snapshot(headcount, trend.select(F.max("date")).scalar()),
         "by_level": hc.headcount_by_level(headcount, first_dept),
     }
     written = {name: _materialize(spark, df, join(out_dir, name)) for name, df in side.items()}

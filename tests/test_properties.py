@@ -327,3 +327,22 @@ def test_catalog_table_reads_conformed(spark, tables):
     read_table(spark, tables, "column_policies").createOrReplaceTempView(name)
     df = read_catalog_table(spark, name, "column_policies")
     assert df.columns == ["role", "table_name", "column_name", "action"] and df.count() == 6
+
+
+def test_headcount_page_side_results_match_direct_reports(spark, tables):
+    from hr_metrics.plans import pages
+
+    hcd = read_table(spark, tables, "headcount_daily")
+    sel = dict(departments=["Engineering", "Data"], levels=["IC1", "IC2", "M1"], employment_type="full_time",
+               start_date="2024-01-01", end_date="2024-06-30")
+    page = pages.headcount_page(spark, hcd, _fresh(spark, "page"), **sel)
+    direct_sel = dict(department=sel["departments"], level=sel["levels"], employment_type="full_time",
+                      start_date="2024-01-01", end_date="2024-06-30")
+    same = [
+        (page.side["kpis"], hc.headcount_kpis(hcd, **direct_sel)),
+        (page.side["snapshot"], hc.snapshot_at_range_end(hcd, **direct_sel)),
+        (page.side["by_level"], hc.headcount_by_level(hcd, "Engineering")),
+        (page.side["csv"], page.rows),
+    ]
+    for got, want in same:
+        assert collections.Counter(map(tuple, got.collect())) == collections.Counter(map(tuple, want.collect()))
