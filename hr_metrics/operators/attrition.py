@@ -273,3 +273,14 @@ def attrition_hotspots(attrition: DataFrame, threshold: float = 2.0) -> DataFram
     z = F.when(F.col("sd") != 0, (F.col("rate") - F.col("mean")) / F.col("sd"))
     out = out.withColumn("z", z)
     return out.withColumn("hotspot", F.coalesce(F.col("z") > F.lit(threshold), F.lit(False)))
+
+
+def attrition_tenure_mix(tenure: DataFrame) -> DataFrame:
+    """Share of each tenure band in a department's terminations per calendar year (valid yyyy-MM
+    months only; a null band is its own group). terminations = summed total_terminations,
+    share_pct = 100 x band / department-year total, half-up to 1 decimal, null when the total is
+    0. The year total is a window over one row per band."""
+    rows = tenure.where(valid_year_month(F.col("year_month"))).withColumn("year", F.substring("year_month", 1, 4))
+    bands = rows.groupBy("department", "year", "tenure_band").agg(F.sum("total_terminations").alias("terminations"))
+    total = F.sum("terminations").over(Window.partitionBy("department", "year"))
+    return bands.withColumn("share_pct", half_up_ratio(F.col("terminations") * F.lit(100), total, 1).cast("decimal(38,1)"))

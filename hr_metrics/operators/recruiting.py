@@ -232,3 +232,33 @@ def funnel_consistency_check(df: DataFrame) -> DataFrame:
     )
     out = df.select("requisition_id", "year_month", issues.alias("issues"))
     return out.where(F.size("issues") > 0)
+
+
+def time_to_fill_by_department(df: DataFrame) -> DataFrame:
+    """Per department of the conformed mart: requisitions, how many were filled, and the mean
+    number of calendar months from a requisition's first month to its first month with a hire
+    (0 when it hired in its first month), half-up to 2 decimals. A requisition belongs to the
+    department of its earliest month (least text if several)."""
+    from hr_metrics.functions.expressions import half_up_ratio, month_index
+
+    rows = conformed_recruiting(df).withColumn("m", month_index(F.col("year_month")))
+    per_req = rows.groupBy("requisition_id").agg(
+        F.min(F.struct("year_month", "department")).alias("first"),
+        F.min("m").alias("first_m"),
+        F.min(F.when(F.col("hired_count") > 0, F.col("m"))).alias("hire_m"),
+    )
+    per_req = per_req.select(
+        F.col("first.department").alias("department"),
+        (F.col("hire_m") - F.col("first_m")).alias("months_to_fill"),
+    )
+    out = per_req.groupBy("department").agg(
+        F.count(F.lit(1)).alias("requisitions"),
+        F.count("months_to_fill").alias("filled"),
+        F.sum("months_to_fill").alias("fill_months"),
+    )
+    return out.select(
+        "department",
+        "requisitions",
+        "filled",
+        half_up_ratio(F.col("fill_months"), F.col("filled"), 2).alias("avg_months_to_fill"),
+    )

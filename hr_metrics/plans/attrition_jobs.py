@@ -248,3 +248,20 @@ SELECT department, year_month, stored, attrition_rate_pct AS recomputed,
        coalesce(abs(stored - attrition_rate_pct) > 0.5, false) AS flagged
 FROM rates
 """
+
+
+def run_attrition_tenure_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of each tenure band in terminations per department and year."""
+    return at.attrition_tenure_mix(read_table(spark, tables_dir, "attrition_tenure"))
+
+
+ATTRITION_TENURE_MIX_SQL = f"""
+WITH b AS (
+  SELECT department, substr(year_month, 1, 4) AS year, tenure_band, CAST(sum(total_terminations) AS BIGINT) AS terminations
+  FROM attrition_tenure WHERE regexp_full_match(year_month, '[0-9]{{4}}-(0[1-9]|1[0-2])')
+  GROUP BY department, substr(year_month, 1, 4), tenure_band
+)
+SELECT department, year, tenure_band, terminations,
+       {pct_sql("terminations", "sum(terminations) OVER (PARTITION BY department, year)")} AS share_pct
+FROM b
+"""
