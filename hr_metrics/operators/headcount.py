@@ -19,6 +19,7 @@ from hr_metrics.functions.expressions import (
     match_any,
     percent,
     to_date_value,
+    utc_date,
     where_all,
 )
 
@@ -281,8 +282,6 @@ def headcount_growth_ranking(df: DataFrame, start_date: DateLike, end_date: Date
 
 def load_latency_report(df: DataFrame) -> DataFrame:
     """Per UTC load day: rows loaded, rows more than one day late, and the largest lag in days."""
-    from hr_metrics.functions.expressions import utc_date
-
     rows = df.select(utc_date(F.col("loaded_at")).alias("load_day"), "date")
     rows = rows.withColumn("lag_days", F.datediff("load_day", "date").cast("bigint"))
     return rows.groupBy("load_day").agg(
