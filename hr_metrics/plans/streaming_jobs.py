@@ -50,12 +50,15 @@ def run_request_stream_counts(spark: SparkSession, tables_dir: str, lateness_hou
     # Input has ended: the windows the watermark has not passed yet are final now. They are
     # counted from the landed rows with the same rule.
     landed = spark.read.schema(SCHEMAS["page_requests"]).parquet(landing)
-    tail = request_counts_batch(landed, lateness_hours)
     if watermark:
-        cut = F.lit(dt.datetime.fromisoformat(watermark.replace("Z", "+00:00")))
-        tail = tail.where(F.timestamp_seconds(F.unix_seconds("window_start") + 3600) > cut)
+        cut = dt.datetime.fromisoformat(watermark.replace("Z", "+00:00"))
+        # Only windows ending after the cut are still open; their rows start at most an hour
+        # before it, and that bound reaches the scan as a pushed filter.
+        recent = landed.where(F.col("requested_at") >= F.lit(cut - dt.timedelta(hours=1)))
+        tail = request_counts_batch(recent, lateness_hours)
+        tail = tail.where(F.timestamp_seconds(F.unix_seconds("window_start") + 3600) > F.lit(cut))
         return emitted.unionByName(tail)
-    return tail
+    return request_counts_batch(landed, lateness_hours)
 
 
 def run_headcount_stream_totals(spark: SparkSession, tables_dir: str, slices: int = SLICES,
