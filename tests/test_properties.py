@@ -346,3 +346,34 @@ def test_headcount_page_side_results_match_direct_reports(spark, tables):
     ]
     for got, want in same:
         assert collections.Counter(map(tuple, got.collect())) == collections.Counter(map(tuple, want.collect()))
+
+
+def test_store_interrupted_write_and_empty_result(spark, tables):
+    from hr_metrics.plans.refresh import daily_cache_refresh, default_view_keys
+    from hr_metrics.plans.result_store import run_id_for, store_results
+
+    marts = [read_table(spark, tables, n) for n in ("headcount_daily", "attrition_monthly", "recruiting_funnel")]
+    store = ResultStore(spark, _fresh(spark, "interrupted"))
+    as_of = dt.date(2024, 6, 30)
+    now = dt.datetime(2024, 6, 30, 7, tzinfo=dt.timezone.utc)
+    run = run_id_for(now, "daily")
+    # A run stopped after writing one result and before publishing: readers see nothing.
+    partial = hc.headcount_trend(marts[0], start_date="2023-06-30", end_date="2024-06-30", ordered=False)
+    store.write_result("headcount_trend", run, partial.withColumn("cache_key", F.lit("headcount_trend_x")))
+    assert not store.is_published(run)
+    later = now + dt.timedelta(hours=1)
+    stats = daily_cache_refresh(store, *marts, as_of, now).first()
+    assert stats.keys_refreshed == 3
+    live = {r.cache_key: r.row_count for r in store.live(later).collect()}
+    assert set(live) == set(default_view_keys(as_of).values())
+    stored = store.read_rows("headcount_trend", store.live(later)).count()
+    assert stored == live[default_view_keys(as_of)["headcount_trend"]]
+
+    # An empty result is stored, counted as 0 rows, and read back with its columns.
+    empty = partial.limit(0).withColumn("cache_key", F.lit("headcount_trend_empty"))
+    keys = spark.createDataFrame([("headcount_trend_empty",)], "cache_key string")
+    entries = store_results(store, run_id_for(later, "empty"), {"headcount_trend": (empty, keys)}, later, 24)
+    assert [(r.cache_key, r.row_count) for r in entries.collect()] == [("headcount_trend_empty", 0)]
+    back = store.read_rows("headcount_trend", store.live(later + dt.timedelta(minutes=1)).where(
+        F.col("cache_key") == "headcount_trend_empty"))
+    assert back.count() == 0 and {"date", "department", "level", "headcount"} <= set(back.columns)
