@@ -377,3 +377,14 @@ def test_store_interrupted_write_and_empty_result(spark, tables):
     back = store.read_rows("headcount_trend", store.live(later + dt.timedelta(minutes=1)).where(
         F.col("cache_key") == "headcount_trend_empty"))
     assert back.count() == 0 and {"date", "department", "level", "headcount"} <= set(back.columns)
+
+
+def test_early_warning_backtest_is_consistent(spark, tables):
+    from hr_metrics.operators.early_warning import early_warning_backtest
+
+    marts = [read_table(spark, tables, n) for n in ("headcount_daily", "attrition_monthly", "recruiting_funnel")]
+    r = early_warning_backtest(*marts, "2023-01").first()
+    assert r.cases > 0 and 0 <= r.true_positives <= min(r.positives, r.predicted_positives)
+    assert math.isclose(r.always_no_accuracy, 1 - r.positives / r.cases)
+    assert r.accuracy >= r.always_no_accuracy - 1e-12  # at the default threshold it never does worse
+    assert 0.0 <= r.brier <= 1.0 and 0.0 <= r.base_rate_brier <= 1.0
