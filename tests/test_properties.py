@@ -388,3 +388,23 @@ def test_early_warning_backtest_is_consistent(spark, tables):
     assert math.isclose(r.always_no_accuracy, 1 - r.positives / r.cases)
     assert r.accuracy >= r.always_no_accuracy - 1e-12  # at the default threshold it never does worse
     assert 0.0 <= r.brier <= 1.0 and 0.0 <= r.base_rate_brier <= 1.0
+
+
+def test_merge_in_several_batches_equals_full_load(spark, tables):
+    from hr_metrics.operators.conformance import conformed_headcount
+    from hr_metrics.plans.loads import load_headcount, mart_dir, merge_headcount_batch
+
+    raw = read_table(spark, tables, "headcount_daily")
+    base = _fresh(spark, "merge-batches")
+    cuts = [dt.datetime(y, 1, 1, tzinfo=dt.timezone.utc) for y in (2022, 2023, 2024)] + [None]
+    load_headcount(spark, raw.where(F.col("loaded_at") <= F.lit(cuts[0])), os.path.join(base, "initial"))
+    merged = None
+    for lo, hi in zip(cuts, cuts[1:]):
+        batch = raw.where(F.col("loaded_at") > F.lit(lo))
+        if hi is not None:
+            batch = batch.where(F.col("loaded_at") <= F.lit(hi))
+        watermark = hi or dt.datetime(2100, 1, 1, tzinfo=dt.timezone.utc)
+        merged = merge_headcount_batch(spark, mart_dir(os.path.join(base, "initial")), os.path.join(base, "state"),
+                                       batch, watermark)
+    want = collections.Counter(map(tuple, conformed_headcount(raw).collect()))
+    assert collections.Counter(map(tuple, merged.collect())) == want
