@@ -25,17 +25,6 @@ def work_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Make DataFrame.checkpoint() usable: set the context's checkpoint folder from the session
-    setting when the context has none yet."""
-    current = spark.sparkContext.getCheckpointDir()
-    if current:
-        return current
-    root = work_root(spark)
-    spark.sparkContext.setCheckpointDir(root)
-    return root
-
-
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of `job` under the shared root."""
     stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S")

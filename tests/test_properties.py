@@ -408,3 +408,7 @@ def test_merge_in_several_batches_equals_full_load(spark, tables):
                                        batch, watermark)
     want = collections.Counter(map(tuple, conformed_headcount(raw).collect()))
     assert collections.Counter(map(tuple, merged.collect())) == want
+    from hr_metrics.plans.loads import committed_watermark
+
+    mark = committed_watermark(spark, os.path.join(base, "state")).first()[0]
+    assert mark.replace(tzinfo=dt.timezone.utc) == dt.datetime(2100, 1, 1, tzinfo=dt.timezone.utc)
