@@ -29,6 +29,11 @@ def recommended_settings(input_bytes: int, cores: int, target_partition_bytes: i
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(2 * target_partition_bytes),
         "spark.sql.shuffle.partitions": str(partitions),
         "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),
+        # Streaming state (one entry per department and date, holding its grains) lives in
+        # RocksDB on local disk rather than on the heap, and checkpoints only its changes.
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     }
 
 
