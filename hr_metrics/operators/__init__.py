@@ -1,0 +1 @@
+"""Reports and transformations: DataFrame in, DataFrame out, never collected."""

@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 
 from hr_metrics.functions.expressions import (
     FUNNEL_STAGES,
+    half_up_ratio,
     match_any,
     mean6,
+    month_index,
     percent,
     where_all,
 )
@@ -239,8 +241,6 @@ def time_to_fill_by_department(df: DataFrame) -> DataFrame:
     number of calendar months from a requisition's first month to its first month with a hire
     (0 when it hired in its first month), half-up to 2 decimals. A requisition belongs to the
     department of its earliest month (least text if several)."""
-    from hr_metrics.functions.expressions import half_up_ratio, month_index
-
     rows = conformed_recruiting(df).withColumn("m", month_index(F.col("year_month")))
     per_req = rows.groupBy("requisition_id").agg(
         F.min(F.struct("year_month", "department")).alias("first"),

@@ -1,0 +1 @@
+"""Streaming queries and their idempotent sinks."""
