@@ -187,11 +187,12 @@ def attrition_by_tenure(df: DataFrame, department=None, start_month=None, end_mo
 _DAYS_LCM = 72201776446800
 
 
-def monthly_bases(headcount: DataFrame) -> DataFrame:
+def monthly_bases(headcount: DataFrame, conformed: bool = False) -> DataFrame:
     """Per department and month of the conformed headcount mart: the sum of daily totals and the
-    number of dates with a row (the average daily headcount is their ratio), plus month-end."""
-    conformed = conformed_headcount(headcount)
-    daily = conformed.groupBy("department", "date").agg(F.sum("headcount").alias("daily_total"))
+    number of dates with a row (the average daily headcount is their ratio), plus month-end.
+    `conformed` says `headcount` is already the conformed mart."""
+    rows = conformed_headcount(headcount, conformed)
+    daily = rows.groupBy("department", "date").agg(F.sum("headcount").alias("daily_total"))
     return daily.groupBy("department", F.date_format("date", "yyyy-MM").alias("year_month")).agg(
         F.sum("daily_total").alias("day_sum"),
         F.count(F.lit(1)).alias("days_reported"),
@@ -199,7 +200,8 @@ def monthly_bases(headcount: DataFrame) -> DataFrame:
     )
 
 
-def attrition_rates(attrition: DataFrame, headcount: DataFrame, months: int = 12) -> DataFrame:
+def attrition_rates(attrition: DataFrame, headcount: DataFrame, months: int = 12,
+                    conformed: bool = False) -> DataFrame:
     """Recompute monthly and rolling attrition rates from conformed counts and the average daily
     headcount. Rates use exact fractions and round half-up once to 2 decimals.
 
@@ -207,7 +209,7 @@ def attrition_rates(attrition: DataFrame, headcount: DataFrame, months: int = 12
     bridged. Alongside the declared columns the stored monthly rate is kept as `stored_rate`.
     """
     att = conformed_attrition(attrition)
-    bases = monthly_bases(headcount).select("department", "year_month", "day_sum", "days_reported")
+    bases = monthly_bases(headcount, conformed).select("department", "year_month", "day_sum", "days_reported")
     rows = att.join(bases, ["department", "year_month"], "left")
     has_base = F.col("day_sum").isNotNull() & (F.col("days_reported") > 0)
     rows = rows.withColumn("m", month_index(F.col("year_month"))).withColumn(
@@ -236,9 +238,10 @@ def attrition_rates(attrition: DataFrame, headcount: DataFrame, months: int = 12
     )
 
 
-def attrition_rate_audit(attrition: DataFrame, headcount: DataFrame, threshold: float = 0.5) -> DataFrame:
+def attrition_rate_audit(attrition: DataFrame, headcount: DataFrame, threshold: float = 0.5,
+                         conformed: bool = False) -> DataFrame:
     """Stored monthly rates against recomputed ones; flag differences above `threshold` points."""
-    rates = attrition_rates(attrition, headcount)
+    rates = attrition_rates(attrition, headcount, conformed=conformed)
     diff = (F.col("stored_rate") - F.col("attrition_rate_pct")).cast(RATE6)
     return rates.select(
         "department",

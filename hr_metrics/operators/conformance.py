@@ -65,9 +65,11 @@ def split_headcount(df: DataFrame, route_by: list[str] | None = None) -> tuple[D
     return latest_per_grain(valid, HEADCOUNT_GRAIN, ["loaded_at", "headcount"]), bad
 
 
-def conformed_headcount(df: DataFrame) -> DataFrame:
-    """The conformed headcount mart (valid rows, one per grain)."""
-    return split_headcount(df)[0]
+def conformed_headcount(df: DataFrame, already: bool = False) -> DataFrame:
+    """The conformed headcount mart (valid rows, one per grain). With `already`, `df` is a mart
+    a load has written (e.g. `plans.loads.load_headcount`) and is used as it is, so reports
+    that run after the load skip the shuffle on the grain."""
+    return df if already else split_headcount(df)[0]
 
 
 def attrition_checks() -> list[tuple[Column, str]]:

@@ -23,10 +23,10 @@ from hr_metrics.operators.conformance import conformed_attrition, conformed_head
 FORECAST_EPOCH = 2019 * 12
 
 
-def headcount_monthly_average(headcount: DataFrame) -> DataFrame:
+def headcount_monthly_average(headcount: DataFrame, conformed: bool = False) -> DataFrame:
     """Per department and month of the conformed mart: days reported, average daily headcount
     (half-up to 6 decimals) and the total on the month's latest reported date."""
-    b = monthly_bases(headcount)
+    b = monthly_bases(headcount, conformed)
     return b.select(
         "department",
         "year_month",
@@ -36,10 +36,10 @@ def headcount_monthly_average(headcount: DataFrame) -> DataFrame:
     )
 
 
-def team_lifecycle(headcount: DataFrame) -> DataFrame:
+def team_lifecycle(headcount: DataFrame, conformed: bool = False) -> DataFrame:
     """Per department and team of the conformed mart: first and last date, days reported, peak
     daily total and the earliest date reaching it."""
-    rows = conformed_headcount(headcount).where(F.col("team").isNotNull())
+    rows = conformed_headcount(headcount, conformed).where(F.col("team").isNotNull())
     daily = rows.groupBy("department", "team", "date").agg(F.sum("headcount").alias("total"))
     out = daily.groupBy("department", "team").agg(
         F.min("date").alias("first_date"),
@@ -51,10 +51,11 @@ def team_lifecycle(headcount: DataFrame) -> DataFrame:
     return out.withColumn("days_reported", F.col("days_reported").cast("bigint"))
 
 
-def department_scorecard(headcount: DataFrame, attrition: DataFrame, funnel: DataFrame, month: str) -> DataFrame:
+def department_scorecard(headcount: DataFrame, attrition: DataFrame, funnel: DataFrame, month: str,
+                         conformed: bool = False) -> DataFrame:
     """One row per department present in any mart for `month`: month-end headcount, stored
     terminations and rolling rate, hires and active requisitions."""
-    hc = headcount_monthly_average(headcount).where(F.col("year_month") == month).select(
+    hc = headcount_monthly_average(headcount, conformed).where(F.col("year_month") == month).select(
         "department", "month_end_headcount"
     )
     att = conformed_attrition(attrition).where(F.col("year_month") == month).select(
@@ -77,10 +78,11 @@ def department_scorecard(headcount: DataFrame, attrition: DataFrame, funnel: Dat
     )
 
 
-def net_headcount_change(headcount: DataFrame, attrition: DataFrame, funnel: DataFrame) -> DataFrame:
+def net_headcount_change(headcount: DataFrame, attrition: DataFrame, funnel: DataFrame,
+                         conformed: bool = False) -> DataFrame:
     """Per department and month with a month-end headcount in it and in the previous calendar
     month: hires, terminations, headcount change and the gap change - (hires - terminations)."""
-    ends = headcount_monthly_average(headcount).select("department", "year_month", "month_end_headcount")
+    ends = headcount_monthly_average(headcount, conformed).select("department", "year_month", "month_end_headcount")
     ends = ends.withColumn("m", month_index(F.col("year_month")))
     w = Window.partitionBy("department").orderBy("m").rangeBetween(-1, -1)
     ends = ends.withColumn("prev_end", F.max("month_end_headcount").over(w)).withColumn(
@@ -102,13 +104,13 @@ def net_headcount_change(headcount: DataFrame, attrition: DataFrame, funnel: Dat
     return out.withColumn("gap", F.col("headcount_change") - (F.col("hires") - F.col("terminations")))
 
 
-def headcount_forecast(headcount: DataFrame, horizon: int = 3) -> DataFrame:
+def headcount_forecast(headcount: DataFrame, horizon: int = 3, conformed: bool = False) -> DataFrame:
     """Least-squares linear trend of each department's monthly average headcount, projected over
     the `horizon` calendar months after its last month. The fit is closed-form from five sums,
     so it is one aggregation per department."""
     if horizon < 1:
         raise ValueError("horizon must be >= 1")
-    avg = headcount_monthly_average(headcount).select(
+    avg = headcount_monthly_average(headcount, conformed).select(
         "department",
         (month_index(F.col("year_month")) - F.lit(FORECAST_EPOCH)).cast("double").alias("t"),
         F.col("avg_headcount").cast("double").alias("y"),
@@ -152,9 +154,11 @@ def time_to_hire_quantiles(funnel: DataFrame, accuracy: int = 10000) -> DataFram
     return _quantiles(funnel, "department", "application_to_hire_days_avg", accuracy)
 
 
-def team_size_quantiles(headcount: DataFrame, as_of: DateLike, accuracy: int = 10000) -> DataFrame:
+def team_size_quantiles(headcount: DataFrame, as_of: DateLike, accuracy: int = 10000,
+                        conformed: bool = False) -> DataFrame:
     """Approximate median and 90th percentile of team sizes per department on one date, over the
     conformed mart."""
-    rows = conformed_headcount(headcount.where(F.col("date") == to_date_value(as_of))).where(F.col("team").isNotNull())
+    day_rows = headcount.where(F.col("date") == to_date_value(as_of))
+    rows = conformed_headcount(day_rows, conformed).where(F.col("team").isNotNull())
     sizes = rows.groupBy("department", "team").agg(F.sum("headcount").alias("size"))
     return _quantiles(sizes, "department", "size", accuracy)

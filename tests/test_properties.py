@@ -412,3 +412,21 @@ def test_merge_in_several_batches_equals_full_load(spark, tables):
 
     mark = committed_watermark(spark, os.path.join(base, "state")).first()[0]
     assert mark.replace(tzinfo=dt.timezone.utc) == dt.datetime(2100, 1, 1, tzinfo=dt.timezone.utc)
+
+
+def test_reports_on_a_loaded_mart_equal_reports_on_raw_rows(spark, tables):
+    from hr_metrics.plans.loads import load_headcount
+
+    raw = read_table(spark, tables, "headcount_daily")
+    att = read_table(spark, tables, "attrition_monthly")
+    fun = read_table(spark, tables, "recruiting_funnel")
+    mart = load_headcount(spark, raw, _fresh(spark, "mart")).mart
+    pairs = [
+        (at.attrition_rates(att, raw), at.attrition_rates(att, mart, conformed=True)),
+        (wf.headcount_monthly_average(raw), wf.headcount_monthly_average(mart, conformed=True)),
+        (wf.team_lifecycle(raw), wf.team_lifecycle(mart, conformed=True)),
+        (wf.net_headcount_change(raw, att, fun), wf.net_headcount_change(mart, att, fun, conformed=True)),
+        (wf.department_scorecard(raw, att, fun, "2024-06"), wf.department_scorecard(mart, att, fun, "2024-06", conformed=True)),
+    ]
+    for a, b in pairs:
+        assert collections.Counter(map(tuple, a.collect())) == collections.Counter(map(tuple, b.collect()))
