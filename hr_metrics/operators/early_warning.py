@@ -30,9 +30,11 @@ from hr_metrics.operators.attrition import attrition_hotspots
 from hr_metrics.operators.workforce import headcount_monthly_average
 
 
-def early_warning_features(attrition: DataFrame, headcount: DataFrame, funnel: DataFrame) -> DataFrame:
+def early_warning_features(attrition: DataFrame, headcount: DataFrame, funnel: DataFrame,
+                           conformed: bool = False) -> DataFrame:
     """Per department and month: causal features and whether the next calendar month was a hot
-    spot (null when that month is not known)."""
+    spot (null when that month is not known). `conformed` says `headcount` is already the
+    conformed mart."""
     hot = attrition_hotspots(attrition).select("department", "year_month", "rate", "hotspot")
     hot = hot.withColumn("m", month_index(F.col("year_month")))
     upto = Window.partitionBy("department").orderBy("m").rangeBetween(Window.unboundedPreceding, 0)
@@ -48,7 +50,7 @@ def early_warning_features(attrition: DataFrame, headcount: DataFrame, funnel: D
         F.avg("z_now").over(w3).alias("recent_z"),
         F.max(F.col("hotspot").cast("int")).over(nxt).alias("next_hotspot"),
     )
-    ends = headcount_monthly_average(headcount).select(
+    ends = headcount_monthly_average(headcount, conformed).select(
         "department", month_index(F.col("year_month")).alias("m"), "month_end_headcount"
     )
     back3 = Window.partitionBy("department").orderBy("m").rangeBetween(-3, -3)
@@ -92,10 +94,10 @@ def _score(rows: DataFrame, table: DataFrame, base_rate) -> DataFrame:
 
 
 def attrition_early_warning(headcount: DataFrame, attrition: DataFrame, funnel: DataFrame,
-                            threshold: float = 0.3) -> DataFrame:
+                            threshold: float = 0.3, conformed: bool = False) -> DataFrame:
     """Per department at its latest month: features, the learned risk of a hot spot next month
     and predicted_hotspot = risk >= threshold."""
-    feats = early_warning_features(attrition, headcount, funnel)
+    feats = early_warning_features(attrition, headcount, funnel, conformed)
     table, base_rate = _learn(feats.where(F.col("next_hotspot").isNotNull()))
     latest = feats.withColumn(
         "rn", F.row_number().over(Window.partitionBy("department").orderBy(F.col("m").desc()))
@@ -114,12 +116,12 @@ def attrition_early_warning(headcount: DataFrame, attrition: DataFrame, funnel:
 
 
 def early_warning_backtest(headcount: DataFrame, attrition: DataFrame, funnel: DataFrame, split_month: str,
-                           threshold: float = 0.3) -> DataFrame:
+                           threshold: float = 0.3, conformed: bool = False) -> DataFrame:
     """Held-out check: learn from department-months whose outcome month is before `split_month`,
     score those whose outcome month is at or after it. One row: test cases, positives, predicted
     positives, true positives, accuracy, the accuracy of always predicting no hot spot, and the
     Brier score of the model against that of the training base rate."""
-    feats = early_warning_features(attrition, headcount, funnel).where(F.col("next_hotspot").isNotNull())
+    feats = early_warning_features(attrition, headcount, funnel, conformed).where(F.col("next_hotspot").isNotNull())
     split = month_index(F.lit(split_month))
     train = feats.where(F.col("m") + 1 < split)
     test = feats.where(F.col("m") + 1 >= split)
