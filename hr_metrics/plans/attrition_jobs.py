@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hr_metrics.operators import attrition as at
 from hr_metrics.operators.masking import mask_restricted
 from hr_metrics.plans.sql_helpers import CONFORMED_ATTRITION_CTE, CONFORMED_HEADCOUNT_CTE, mean6_sql, pct_sql
-from hr_metrics.sources.tables import read_table
+from hr_metrics.sources.tables import read_headcount_source, read_table
 
 TREND_START = "2020-01-15"
 TREND_END = "2024-06"
@@ -158,17 +158,19 @@ FROM attrition_tenure GROUP BY department, tenure_band
 """
 
 
-def run_attrition_rates(spark: SparkSession, tables_dir: str, months: int = 12) -> DataFrame:
+def run_attrition_rates(spark: SparkSession, tables_dir: str, months: int = 12,
+                        mart_dir: str | None = None) -> DataFrame:
     """Monthly and rolling rates recomputed from conformed counts and average daily headcount."""
-    out = at.attrition_rates(_attrition(spark, tables_dir), read_table(spark, tables_dir, "headcount_daily"), months)
+    rows, conformed = read_headcount_source(spark, tables_dir, mart_dir)
+    out = at.attrition_rates(_attrition(spark, tables_dir), rows, months, conformed=conformed)
     return out.drop("stored_rate")
 
 
-def run_attrition_rate_audit(spark: SparkSession, tables_dir: str, threshold: float = 0.5) -> DataFrame:
+def run_attrition_rate_audit(spark: SparkSession, tables_dir: str, threshold: float = 0.5,
+                             mart_dir: str | None = None) -> DataFrame:
     """Stored monthly rates against recomputed ones, flagging large differences."""
-    return at.attrition_rate_audit(
-        _attrition(spark, tables_dir), read_table(spark, tables_dir, "headcount_daily"), threshold
-    )
+    rows, conformed = read_headcount_source(spark, tables_dir, mart_dir)
+    return at.attrition_rate_audit(_attrition(spark, tables_dir), rows, threshold, conformed=conformed)
 
 
 def run_attrition_hotspots(spark: SparkSession, tables_dir: str, threshold: float = 2.0) -> DataFrame:

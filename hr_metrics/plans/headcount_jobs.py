@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hr_metrics.operators import headcount as hc
 from hr_metrics.operators import workforce as wf
 from hr_metrics.plans.sql_helpers import CONFORMED_HEADCOUNT_CTE, pct_sql
-from hr_metrics.sources.tables import read_table
+from hr_metrics.sources.tables import read_headcount_source, read_table
 
 TREND_TYPES = ["full_time", "part_time"]
 SNAPSHOT_DATE = "2024-06-30"
@@ -256,14 +256,16 @@ FROM n WHERE nxt - date > 1
 """
 
 
-def run_headcount_monthly_average(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Average daily and month-end headcount per department and month (conformed rows)."""
-    return wf.headcount_monthly_average(_headcount(spark, tables_dir))
+def run_headcount_monthly_average(spark: SparkSession, tables_dir: str, mart_dir: str | None = None) -> DataFrame:
+    """Average daily and month-end headcount per department and month (conformed rows; from the
+    mart a load wrote to `mart_dir` when given)."""
+    return wf.headcount_monthly_average(*read_headcount_source(spark, tables_dir, mart_dir))
 
 
-def run_team_lifecycle(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """First and last date, days reported and peak size of every team (conformed rows)."""
-    return wf.team_lifecycle(_headcount(spark, tables_dir))
+def run_team_lifecycle(spark: SparkSession, tables_dir: str, mart_dir: str | None = None) -> DataFrame:
+    """First and last date, days reported and peak size of every team (conformed rows; from the
+    mart a load wrote to `mart_dir` when given)."""
+    return wf.team_lifecycle(*read_headcount_source(spark, tables_dir, mart_dir))
 
 
 def run_approx_team_count(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -271,14 +273,18 @@ def run_approx_team_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     return wf.approx_team_count(_headcount(spark, tables_dir))
 
 
-def run_team_size_quantiles(spark: SparkSession, tables_dir: str, as_of=SNAPSHOT_DATE) -> DataFrame:
+def run_team_size_quantiles(spark: SparkSession, tables_dir: str, as_of=SNAPSHOT_DATE,
+                            mart_dir: str | None = None) -> DataFrame:
     """Approximate median and 90th percentile of team sizes per department on one date."""
-    return wf.team_size_quantiles(_headcount(spark, tables_dir), as_of)
+    rows, conformed = read_headcount_source(spark, tables_dir, mart_dir)
+    return wf.team_size_quantiles(rows, as_of, conformed=conformed)
 
 
-def run_headcount_forecast(spark: SparkSession, tables_dir: str, horizon: int = 3) -> DataFrame:
+def run_headcount_forecast(spark: SparkSession, tables_dir: str, horizon: int = 3,
+                           mart_dir: str | None = None) -> DataFrame:
     """Linear-trend forecast of monthly average headcount per department."""
-    return wf.headcount_forecast(_headcount(spark, tables_dir), horizon)
+    rows, conformed = read_headcount_source(spark, tables_dir, mart_dir)
+    return wf.headcount_forecast(rows, horizon, conformed=conformed)
 
 
 HEADCOUNT_MONTHLY_AVERAGE_SQL = f"""

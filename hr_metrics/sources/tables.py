@@ -154,3 +154,12 @@ def read_jdbc(spark: SparkSession, url: str, table: str, name: str, partition_co
     for k, v in (properties or {}).items():
         reader = reader.option(k, v)
     return conform(reader.load(), name)
+
+
+def read_headcount_source(spark: SparkSession, tables_dir: str, mart_dir: str | None = None) -> tuple[DataFrame, bool]:
+    """The headcount rows a report should start from, and whether they are already conformed:
+    the conformed mart a load wrote to `mart_dir` when given, else the raw table."""
+    if mart_dir is None:
+        return read_table(spark, tables_dir, "headcount_daily"), False
+    schema = SCHEMAS["headcount_daily"]
+    return spark.read.schema(schema).parquet(mart_dir).select(*schema.fieldNames()), True

@@ -430,3 +430,15 @@ def test_reports_on_a_loaded_mart_equal_reports_on_raw_rows(spark, tables):
     ]
     for a, b in pairs:
         assert collections.Counter(map(tuple, a.collect())) == collections.Counter(map(tuple, b.collect()))
+
+
+def test_jobs_read_a_loaded_mart(spark, tables):
+    from hr_metrics.plans import attrition_jobs as aj
+    from hr_metrics.plans.loads import load_headcount, mart_dir
+
+    out = _fresh(spark, "jobs-mart")
+    load_headcount(spark, read_table(spark, tables, "headcount_daily"), out)
+    for job in (hj.run_team_lifecycle, hj.run_headcount_monthly_average, aj.run_attrition_rates):
+        a = collections.Counter(map(tuple, job(spark, tables).collect()))
+        b = collections.Counter(map(tuple, job(spark, tables, mart_dir=mart_dir(out)).collect()))
+        assert a == b
