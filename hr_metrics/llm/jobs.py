@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hr_metrics.llm import byte_bpe, exact_copies, quality, url_reputation
+from hr_metrics.llm import byte_bpe, exact_copies, near_copies, packing, pieces, quality, repeated_passages, surrogates, url_reputation
 from hr_metrics.llm.text import whole_text
 from hr_metrics.plans.workspace import join, new_run_dir
 
 MOST_TOKENS = 512
+# Surrogates are only as secret as their key; a caller with real data passes one of its own.
+SAMPLE_KEY = "sample key"
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -49,3 +51,33 @@ def run_url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     bad = ((F.col("quality") == 0) | (F.col("toxic") == 1)).cast("int")
     outcomes = shown.join(table(spark, tables_dir, "labels"), "doc_id").select("host", bad.alias("bad"))
     return url_reputation.judge_pages(pages, outcomes)
+
+
+def run_piece_encoding(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Digests of every document's pieces and of the text decoded from them."""
+    digest = pieces.piece_digest(whole_text("text"), pieces.default_model())
+    return table(spark, tables_dir, "documents").select("doc_id", digest.alias("d")).select("doc_id", "d.*")
+
+
+def run_surrogates(spark: SparkSession, tables_dir: str, key: str = SAMPLE_KEY) -> DataFrame:
+    """Every document's text with surrogates for personal data, and how many it holds."""
+    replaced = surrogates.with_surrogates(F.col("text"), key)
+    return table(spark, tables_dir, "documents").select("doc_id", replaced.alias("r")).select(
+        "doc_id", "r.text", F.size("r.entities").alias("n_entities"))
+
+
+def run_packing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Place of every piece of every document in sequences of at most 2048 tokens."""
+    return packing.pack(table(spark, tables_dir, "documents"), byte_bpe.default_vocabulary(), new_run_dir(spark, "packing"))
+
+
+def run_near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Class of near copies of every document, and which document of each class stays."""
+    return near_copies.near_copies(table(spark, tables_dir, "documents"), new_run_dir(spark, "near_copies"))
+
+
+def run_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without the passages that an earlier one has."""
+    kept = repeated_passages.remove_repeated_passages(
+        table(spark, tables_dir, "documents"), new_run_dir(spark, "repeated_passages"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
