@@ -26,7 +26,7 @@ from hr_metrics.plans.workspace import join
 WINDOW_WORDS = 13
 PHRASE_WORDS = 5
 # Windows of a phrase that occurs more often are compared one by one, which Spark can spread.
-FREQUENT_PHRASE = 2_000
+FREQUENT_PHRASE = 20_000
 # Stretches that one automaton is compiled from, apart from those of its last phrase.
 SHARD_ROWS = 50_000
 
@@ -91,28 +91,36 @@ def stretches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def locate(rows: pd.DataFrame) -> pd.DataFrame:
     """Where stretches hold a window that an earlier document has: doc_id, start and stop (words).
     All stretches of a phrase must be among the rows (doc_id, at, words)."""
+    # A stretch that several documents have is searched once.
+    rows = rows.assign(text=pd.factorize(rows["words"])[0])
+    docs_of = rows.groupby("text").agg(words=("words", "first"), earliest=("doc_id", "min"), latest=("doc_id", "max"))
+    docs_of = docs_of.sort_values("earliest", kind="stable")
     codes: dict[str, int] = {}
-    rows = rows.sort_values("doc_id", kind="stable")
-    texts = [tuple([codes.setdefault(w, len(codes)) for w in words.split(" ")]) for words in rows["words"]]
+    texts = [tuple([codes.setdefault(w, len(codes)) for w in words.split(" ")]) for words in docs_of["words"]]
     first: dict[tuple, int] = {}
     recurring = {}
-    for doc_id, words in zip(rows["doc_id"].tolist(), texts):
+    for words, earliest, latest in zip(texts, docs_of["earliest"].tolist(), docs_of["latest"].tolist()):
         for i in range(len(words) - WINDOW_WORDS + 1):
             window = words[i:i + WINDOW_WORDS]
-            earliest = first.setdefault(window, doc_id)
-            if earliest != doc_id:
-                recurring[window] = earliest
-    out = []
+            earliest_of_all = first.setdefault(window, earliest)
+            if latest > earliest_of_all:
+                recurring[window] = earliest_of_all
+    found = []
     if recurring:
         automaton = ahocorasick.Automaton(ahocorasick.STORE_ANY, ahocorasick.KEY_SEQUENCE)
         for window, earliest in recurring.items():
             automaton.add_word(window, earliest)
         automaton.make_automaton()
-        for doc_id, at, words in zip(rows["doc_id"].tolist(), rows["at"].tolist(), texts):
+        for text, words in zip(docs_of.index.tolist(), texts):
+            start = stop = owner = -1
             for end, earliest in automaton.iter(words):
-                if earliest < doc_id:
-                    out.append((doc_id, at + end - WINDOW_WORDS + 1, at + end + 1))
-    return pd.DataFrame(out, columns=["doc_id", "start", "stop"], dtype="int64")
+                if end != stop or earliest != owner:
+                    start, owner = end - WINDOW_WORDS + 1, earliest
+                    found.append([text, start, end + 1, owner])
+                found[-1][2] = stop = end + 1
+    places = rows.merge(pd.DataFrame(found, columns=["text", "start", "stop", "owner"], dtype="int64"), on="text")
+    places = places[places["owner"] < places["doc_id"]]
+    return pd.DataFrame({"doc_id": places["doc_id"], "start": places["at"] + places["start"], "stop": places["at"] + places["stop"]})
 
 
 def locate_sorted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
