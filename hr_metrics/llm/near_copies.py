@@ -135,14 +135,15 @@ def near_copies(docs: DataFrame, work_dir: str, id_col: str = "doc_id", text_col
     first = signed.groupBy("digest").agg(F.min("doc_id").alias("text_id"))
     members = written(signed.select("doc_id", "digest").join(first, "digest").select("doc_id", "text_id").distinct(), "members")
     texts_once = members.where("doc_id = text_id").select("doc_id")
-    keys = signed.join(texts_once, "doc_id", "left_semi").select("doc_id", F.explode("bands").alias("band")).distinct()
+    keys = signed.join(texts_once, "doc_id", "left_semi").select("doc_id", F.explode("bands").alias("band"))
     meetings = keys.groupBy("band").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
     pairs = written(
         keys.join(meetings, "band").select("doc_id", F.explode(F.array("low", "high")).alias("other"))
         .where("doc_id <> other").select(F.least("doc_id", "other").alias("a"), F.greatest("doc_id", "other").alias("b")).distinct(),
         "pairs")
     compared = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    held = written(texts.join(compared, "doc_id", "left_semi").dropDuplicates(["doc_id"]), "texts")
+    # The same kind of join at every size, so that small runs tell what large ones need.
+    held = written(texts.join(compared.hint("merge"), "doc_id", "left_semi").dropDuplicates(["doc_id"]), "texts")
     both = (
         pairs.join(held.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
         .join(held.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b")
