@@ -77,11 +77,11 @@ def exact_copies(docs: DataFrame, work_dir: str, id_col: str = "doc_id", text_co
     empty table gives an empty result.
     """
     names = text_names(docs, work_dir, id_col, text_col, block_bytes)
-    # Grouped by name alone and joined with the length too, so that both sides of the join are
-    # shuffled for it and a text with very many copies can be split over tasks.
-    groups = names.groupBy("name", "n_bytes").agg(
+    # Written first, so that both sides of the join are shuffled for it and Spark can split a text
+    # with very many copies over tasks.
+    groups = _written(names.groupBy("name", "n_bytes").agg(
         F.max(F.struct("doc_id", "row_id")).alias("last"), F.count(F.lit(1)).alias("group_size")
-    )
+    ), join(work_dir, "groups"))
     return names.join(groups, ["n_bytes", "name"]).select(
         "doc_id", F.col("last.doc_id").alias("keep_id"), "group_size",
         (F.col("row_id") == F.col("last.row_id")).alias("kept"), "text_sha256",
