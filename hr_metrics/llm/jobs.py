@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hr_metrics.llm import byte_bpe, exact_copies, near_copies, packing, pieces, quality, repeated_passages, surrogates, url_reputation
+from hr_metrics.llm import byte_bpe, class_model, exact_copies, near_copies, packing, pieces, quality, repeated_passages, surrogates, url_reputation
 from hr_metrics.llm.text import whole_text
 from hr_metrics.plans.workspace import join, new_run_dir
 
@@ -81,3 +81,11 @@ def run_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     kept = repeated_passages.remove_repeated_passages(
         table(spark, tables_dir, "documents"), new_run_dir(spark, "repeated_passages"))
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def run_class_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log probability of every document under a class model of six sevenths of them."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
+    scores = class_model.class_model_scores(
+        table(spark, tables_dir, "documents"), ~held_out, new_run_dir(spark, "class_model"))
+    return scores.select("doc_id", (~F.col("trained_on")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
