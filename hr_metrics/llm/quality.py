@@ -72,8 +72,11 @@ def rule_counts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
         .select("doc_id", "word_chars", "n_symbols", F.size("words").cast("long").alias("n_words"),
                 (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
                 word_runs(F.col("words")).alias("runs"))
-        .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines",
-                covered_by_repeats(F.col("runs")).cast("long").alias("n_repeat_words"))
+        # As a generated row, so that a caller's filter on a count doesn't move into the steps
+        # above and split the text anew for every word.
+        .select("doc_id", F.inline(F.array(F.struct(
+            "n_words", "word_chars", "n_symbols", "n_dup_lines",
+            covered_by_repeats(F.col("runs")).cast("long").alias("n_repeat_words")))))
         .withColumn("base_failed", (F.col("n_words") < LEAST_WORDS)
                     | (100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words")))
     )
