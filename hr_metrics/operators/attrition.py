@@ -156,7 +156,7 @@ def attrition_trend_indicator(df: DataFrame, n: int = 5) -> DataFrame:
         F.count(F.lit(1)).alias("months"),
     )
     direction = (
-        F.when(F.col("months") < 2, F.lit(None).cast("string"))
+        F.when(F.coalesce("months", F.lit(0)) < 2, F.lit(None).cast("string"))
         .when(F.col("latest") > F.col("previous"), "up")
         .when(F.col("latest") < F.col("previous"), "down")
         .otherwise("flat")

@@ -20,11 +20,9 @@ def masked_columns(policies: DataFrame, role: str | None, table_name: str) -> Co
     return rows.agg(F.coalesce(F.collect_set("column_name"), F.array().cast("array<string>"))).scalar()
 
 
-def mask_columns(df: DataFrame, policies: DataFrame, role: str | None, table_name: str,
-                 keep: list[str] | None = None) -> DataFrame:
+def mask_columns(df: DataFrame, policies: DataFrame, role: str | None, table_name: str) -> DataFrame:
     """Replace every column of `df` masked for `role` with a null of its type and add
-    `restricted`, true when at least one column was masked. Columns in `keep` are never masked."""
-    keep = keep or []
+    `restricted`, true when at least one column was masked."""
     if role is None:
         return df.withColumn("restricted", F.lit(False))
     masked = masked_columns(policies, role, table_name)
@@ -32,9 +30,6 @@ def mask_columns(df: DataFrame, policies: DataFrame, role: str | None, table_nam
     hit = F.lit(False)
     for field in df.schema.fields:
         c = F.col(field.name)
-        if field.name in keep:
-            cols.append(c)
-            continue
         is_masked = F.array_contains(masked, F.lit(field.name))
         hit = hit | is_masked
         cols.append(F.when(is_masked, F.lit(None).cast(field.dataType)).otherwise(c).alias(field.name))
@@ -43,7 +38,7 @@ def mask_columns(df: DataFrame, policies: DataFrame, role: str | None, table_nam
 
 def mask_restricted(by_department: DataFrame, policies: DataFrame, role: str | None) -> DataFrame:
     """Per-department termination counts with the role's restricted columns nulled."""
-    return mask_columns(by_department, policies, role, "attrition_monthly", keep=["department"])
+    return mask_columns(by_department, policies, role, "attrition_monthly")
 
 
 def masked_roles(policies: DataFrame) -> DataFrame:

@@ -37,7 +37,7 @@ def headcount_quality_report(df: DataFrame) -> DataFrame:
     def rows_where(cond):
         return F.coalesce(F.sum(F.when(cond, n).otherwise(0)), F.lit(0)).cast("bigint")
 
-    late = F.unix_seconds(F.col("loaded_at")) > (F.unix_date(F.col("date")).cast("bigint") + 2) * 86400
+    late = F.unix_micros(F.col("loaded_at")) > (F.unix_date(F.col("date")).cast("bigint") + 2) * 86_400_000_000
     agg = versions.agg(
         rows_where(F.col("team").isNull()).alias("null_team"),
         rows_where(F.col("level").isNull()).alias("null_level"),

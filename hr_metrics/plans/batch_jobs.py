@@ -91,8 +91,7 @@ GROUP BY date, department, level
 def run_masked_export(spark: SparkSession, tables_dir: str, role=EXPORT_ROLE, out_dir: str | None = None) -> DataFrame:
     """Export the attrition mart as CSV for a role with its restricted columns emptied."""
     rows = _t(spark, tables_dir, "attrition_monthly").drop("loaded_at")
-    masked = mask_columns(rows, _t(spark, tables_dir, "column_policies"), role, "attrition_monthly",
-                          keep=["year_month", "department"])
+    masked = mask_columns(rows, _t(spark, tables_dir, "column_policies"), role, "attrition_monthly")
     path = write_csv(masked, join(_out(spark, out_dir, "masked_export"), "csv"))
     return read_csv(spark, path, masked.schema)
 

@@ -125,8 +125,12 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
     Filters and projections applied later are pushed into the Parquet scan by Catalyst.
     """
-    schema = SCHEMAS[name]
-    return conform(spark.read.schema(schema).parquet(table_path(tables_dir, name)), name)
+    schema, path = SCHEMAS[name], table_path(tables_dir, name)
+    # With a schema given, Spark would fill a column that the files lack with nulls.
+    missing = set(schema.fieldNames()) - set(spark.read.parquet(path).columns)
+    if missing:
+        raise ValueError(f"table {name} lacks the columns {sorted(missing)}")
+    return conform(spark.read.schema(schema).parquet(path), name)
 
 
 def read_catalog_table(spark: SparkSession, qualified_name: str, name: str) -> DataFrame:
