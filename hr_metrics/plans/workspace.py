@@ -1,7 +1,7 @@
 """Where jobs write: a shared folder named by the cluster, never a machine-local temp folder.
 
 The root is the session's `spark.checkpoint.dir` (the shared folder the cluster names for
-checkpoints and written intermediate tables), else the SQL warehouse directory. Each run gets
+checkpoints and written intermediate tables) or its context's checkpoint folder. Each run gets
 its own new sub-folder, so concurrent or repeated runs never overwrite each other's output and
 nothing has to be deleted.
 """
@@ -21,7 +21,7 @@ def work_root(spark: SparkSession) -> str:
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        root = spark.conf.get("spark.sql.warehouse.dir")
+        raise ValueError("jobs that write need a shared folder: set spark.checkpoint.dir")
     return root.rstrip("/")
 
 
