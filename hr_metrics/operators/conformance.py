@@ -16,6 +16,7 @@ from hr_metrics.functions.expressions import EMPLOYMENT_TYPES, LEVELS, valid_yea
 
 HEADCOUNT_GRAIN = ["date", "department", "team", "level", "employment_type"]
 ATTRITION_GRAIN = ["year_month", "department"]
+EVENT_TYPES = ["hire", "change", "termination"]
 FUNNEL_COUNTS = ["applied_count", "phone_screen_count", "interview_count", "offer_count", "hired_count"]
 
 
@@ -125,3 +126,11 @@ def split_recruiting(df: DataFrame, route_by: list[str] | None = None) -> tuple[
 
 def conformed_recruiting(df: DataFrame) -> DataFrame:
     return split_recruiting(df)[0]
+
+
+def split_events(df: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Conform personnel events: the version of each event recorded last; those whose type is
+    unknown then go to quarantine."""
+    latest = latest_per_grain(df, ["event_id"], ["recorded_at"])
+    known = F.coalesce(F.col("event_type").isin(EVENT_TYPES), F.lit(False))
+    return _split(latest, [(~known, "unknown_event_type")])

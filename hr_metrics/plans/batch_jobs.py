@@ -181,6 +181,21 @@ def run_recruiting_page(spark: SparkSession, tables_dir: str, department=None, o
                                  _out(spark, out_dir, "recruiting_page"), department).rows
 
 
+def run_attrition_page_export(spark: SparkSession, tables_dir: str, department=None, role=EXPORT_ROLE,
+                              out_dir: str | None = None) -> DataFrame:
+    """Export the attrition page's results as CSV without the columns hidden from a role."""
+    return pages.attrition_page_export(spark, _t(spark, tables_dir, "attrition_monthly"),
+                                       _t(spark, tables_dir, "column_policies"),
+                                       _out(spark, out_dir, "attrition_page_export"), department, role)
+
+
+def run_recruiting_page_export(spark: SparkSession, tables_dir: str, department=None,
+                               out_dir: str | None = None) -> DataFrame:
+    """Export the recruiting page's results as CSV."""
+    return pages.recruiting_page_export(spark, _t(spark, tables_dir, "recruiting_funnel"),
+                                        _out(spark, out_dir, "recruiting_page_export"), department)
+
+
 def run_headcount_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Offending raw headcount rows per kind of defect."""
     return headcount_quality_report(_t(spark, tables_dir, "headcount_daily"))

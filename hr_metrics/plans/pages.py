@@ -9,6 +9,7 @@ the filtered trend.
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from hr_metrics.operators import attrition as at
 from hr_metrics.operators import headcount as hc
 from hr_metrics.operators import recruiting as rc
-from hr_metrics.operators.masking import mask_restricted
+from hr_metrics.operators.masking import mask_columns, mask_restricted
 from hr_metrics.plans.workspace import join
 from hr_metrics.sources.csv_files import read_csv, write_csv
 
@@ -81,3 +82,44 @@ def recruiting_page(spark: SparkSession, funnel: DataFrame, out_dir: str, depart
     }
     written = {name: _materialize(spark, df, join(out_dir, name)) for name, df in side.items()}
     return PageResult(rows, written)
+
+
+def _export(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
+    return read_csv(spark, write_csv(rows, path), rows.schema)
+
+
+def _stacked(sections: dict[str, DataFrame]) -> DataFrame:
+    """The rows of all sections under each other; columns that a section lacks are null."""
+    named = [rows.select(F.lit(name).alias("section"), "*") for name, rows in sections.items()]
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), named)
+
+
+def attrition_page_export(spark: SparkSession, attrition: DataFrame, policies: DataFrame, out_dir: str,
+                          department=None, role=None) -> DataFrame:
+    """The attrition page's trend, termination counts and top departments, each as a CSV in which
+    the columns hidden from the role are empty; returns the files read back."""
+    results = {
+        "trend": at.attrition_trend(attrition, department, ordered=False),
+        "by_department": at.attrition_by_department(attrition),
+        "top": at.top_attrition_departments(attrition, 5),
+    }
+    sections = {}
+    for name, rows in results.items():
+        hidden = mask_columns(rows, policies, role, "attrition_monthly").drop("restricted")
+        # Masking what was read back changes no value; it tells whether the file lacks any.
+        sections[name] = mask_columns(_export(spark, hidden, join(out_dir, name)), policies, role, "attrition_monthly")
+    return _stacked(sections).select(
+        "section", "year_month", "department", *at.RATE_COLUMNS, *at.COUNT_COLUMNS, "restricted")
+
+
+def recruiting_page_export(spark: SparkSession, funnel: DataFrame, out_dir: str, department=None) -> DataFrame:
+    """The recruiting page's funnel, time to hire and offer acceptance, each as a CSV; returns the
+    files read back."""
+    results = {
+        "funnel": rc.funnel_summary(funnel, department),
+        "time_to_hire": rc.time_to_hire_by_role(funnel, department),
+        "offer_acceptance": rc.offer_acceptance_rate(funnel, department),
+    }
+    return _stacked({name: _export(spark, rows, join(out_dir, name)) for name, rows in results.items()}).select(
+        "section", "stage", "ordinal", "count", "conversion_rate_pct", "job_title", "department",
+        "application_to_hire_days_avg", "hired_count", "offer_acceptance_rate_pct")

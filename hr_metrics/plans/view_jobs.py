@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hr_metrics.operators import store as st
 from hr_metrics.operators import usage as us
 from hr_metrics.operators import views as vw
+from hr_metrics.operators.freshness import view_result_freshness
 from hr_metrics.operators.quality import saved_views_validate
 from hr_metrics.plans.refresh import view_results_materialize
 from hr_metrics.plans.result_store import ResultStore
@@ -340,3 +341,22 @@ SELECT (SELECT count(DISTINCT cache_key) FROM ({VIEW_CACHE_KEYS_SQL})) AS keys_r
        + (SELECT count(*) FROM ({APPLY_VIEWS_ATTRITION_SQL}))
        + (SELECT count(*) FROM ({APPLY_VIEWS_FUNNEL_SQL})) AS total_rows_cached
 """
+
+
+def run_view_result_freshness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Age of the newest stored result of its view at each page request."""
+    return view_result_freshness(*[read_table(spark, tables_dir, t) for t in ("page_requests", "saved_views", "view_refreshes")])
+
+
+VIEW_RESULT_FRESHNESS_SQL = """
+WITH r AS (SELECT DISTINCT request_id, view_id, requested_at FROM page_requests
+           WHERE view_id IN (SELECT view_id FROM saved_views)),
+s AS (SELECT DISTINCT refresh_id, view_id, stored_at, expires_at FROM view_refreshes WHERE stored_at IS NOT NULL),
+j AS (SELECT r.*, stored_at, expires_at,
+             row_number() OVER (PARTITION BY request_id ORDER BY stored_at DESC NULLS LAST, refresh_id DESC) AS place
+      FROM r LEFT JOIN s ON s.view_id = r.view_id AND stored_at <= requested_at)
+SELECT request_id, view_id, requested_at, stored_at AS last_refreshed,
+       (epoch_us(requested_at) - epoch_us(stored_at)) // 1000000 AS age_seconds,
+       stored_at IS NOT NULL AND (expires_at IS NULL OR expires_at > requested_at) AS live
+FROM j WHERE place = 1
+"""

@@ -97,6 +97,25 @@ SCHEMAS: dict[str, StructType] = {
         ("page", StringType()),
         ("role", StringType()),
     ),
+    "view_refreshes": _schema(
+        ("refresh_id", LongType()),
+        ("view_id", LongType()),
+        ("started_at", TimestampType()),
+        ("stored_at", TimestampType()),
+        ("row_count", LongType()),
+        ("expires_at", TimestampType()),
+    ),
+    "employment_events": _schema(
+        ("event_id", LongType()),
+        ("employee_id", LongType()),
+        ("event_type", StringType()),
+        ("effective_date", DateType()),
+        ("department", StringType()),
+        ("level", StringType()),
+        ("employment_type", StringType()),
+        ("termination_type", StringType()),
+        ("recorded_at", TimestampType()),
+    ),
     "column_policies": _schema(
         ("role", StringType()),
         ("table_name", StringType()),

@@ -19,6 +19,8 @@ TABLES = [
     "cache_puts",
     "page_requests",
     "column_policies",
+    "view_refreshes",
+    "employment_events",
 ]
 
 

@@ -14,7 +14,8 @@ from hr_metrics.operators import store as st
 from hr_metrics.operators.attrition import attrition_trend_indicator
 from hr_metrics.operators.masking import mask_columns
 from hr_metrics.operators.quality import headcount_quality_report
-from hr_metrics.plans import upsert
+from hr_metrics.operators.recruiting import time_to_hire_by_role
+from hr_metrics.plans import pages, upsert
 from hr_metrics.plans.result_store import ResultStore, store_results
 from hr_metrics.plans.workspace import join, new_run_dir
 from hr_metrics.sources.tables import SCHEMAS, read_table
@@ -111,3 +112,24 @@ def test_no_direction_without_two_rated_months(spark):
     values = {"year_month": "2024-01", "department": "A", "loaded_at": NOON}
     df = spark.createDataFrame([tuple(values.get(f.name) for f in schema.fields)], schema)
     assert [r.direction for r in attrition_trend_indicator(df).collect()] in ([None], [])
+
+
+def test_page_exports_hold_what_the_pages_show(spark, odd):
+    funnel, attrition = read_table(spark, odd, "recruiting_funnel"), read_table(spark, odd, "attrition_monthly")
+    out = new_run_dir(spark, "test_exports")
+    rows = pages.recruiting_page_export(spark, funnel, join(out, "all"))
+    roles = rows.where("section = 'time_to_hire'").select("job_title", "department", "application_to_hire_days_avg", "hired_count")
+    assert sorted(map(str, roles.collect())) == sorted(map(str, time_to_hire_by_role(funnel).collect()))
+    none = pages.recruiting_page_export(spark, funnel, join(out, "none"), "no such department").collect()
+    assert [r.section for r in none] == ["funnel"] * 5
+    header = [open(os.path.join(out, "none", "offer_acceptance", f)).read()
+              for f in os.listdir(join(out, "none", "offer_acceptance")) if f.endswith(".csv")]
+    assert header == ["department,offer_acceptance_rate_pct\n"]
+
+    policies = spark.createDataFrame([("viewer", "attrition_monthly", "total_terminations", "mask")], SCHEMAS["column_policies"])
+    for role, hidden in ((None, False), ("viewer", True)):
+        rows = pages.attrition_page_export(spark, attrition, policies, join(out, f"role-{role}"), role=role)
+        assert rows.where("section = 'trend'").count() == attrition.count()
+        counts = rows.where("section = 'by_department'")
+        assert counts.where("total_terminations is null").count() >= counts.count() * hidden
+        assert {r.section for r in rows.where("restricted").select("section").distinct().collect()} == ({"by_department"} if hidden else set())
