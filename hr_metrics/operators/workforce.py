@@ -55,9 +55,10 @@ def department_scorecard(headcount: DataFrame, attrition: DataFrame, funnel: Dat
                          conformed: bool = False) -> DataFrame:
     """One row per department present in any mart for `month`: month-end headcount, stored
     terminations and rolling rate, hires and active requisitions."""
-    hc = headcount_monthly_average(headcount, conformed).where(F.col("year_month") == month).select(
-        "department", "month_end_headcount"
-    )
+    first = to_date_value(f"{month}-01")
+    # A range of dates reaches the scan; the text of a month would not.
+    of_month = headcount.where(F.col("date").between(first, F.last_day(first)))
+    hc = headcount_monthly_average(of_month, conformed).select("department", "month_end_headcount")
     att = conformed_attrition(attrition).where(F.col("year_month") == month).select(
         "department",
         F.col("total_terminations").alias("terminations"),
