@@ -52,3 +52,8 @@ def test_filters_and_columns_reach_the_scan(spark, sf001, full_plan_strings):
     assert "EqualTo(department,Data)" in attrition and "GreaterThanOrEqual(year_month,2020-01)" in attrition
     snapshot = _plan(hj.run_headcount_snapshot(spark, sf001))
     assert "EqualTo(date,2024-06-30)" in snapshot
+
+
+def test_scorecard_reads_the_dates_of_its_month(spark, sf001, full_plan_strings):
+    plan = _plan(wj.run_department_scorecard(spark, sf001))
+    assert "GreaterThanOrEqual(date," in plan and "LessThanOrEqual(date," in plan
