@@ -9,7 +9,8 @@ agree in a coordinate with the probability of their weighted Jaccard similarity.
 Texts that agree in a whole band of coordinates meet. In each meeting, everyone is compared with
 two members, not with everyone, so a group of copies costs no more than its size; wide bands
 bring close relatives together apart from the rest of a large group. Similarity is then
-computed exactly, and links join texts into classes.
+computed exactly, first with the nearest candidate and then between texts that are still in
+different classes, and links join texts into classes.
 """
 
 from __future__ import annotations
@@ -114,10 +115,24 @@ def similarity(left: Column, right: Column) -> Column:
     return jaccard(left, right)
 
 
+def candidate_pairs(keys: DataFrame) -> DataFrame:
+    """Pairs a < b of texts to compare and the number of bands that they met in, from doc_id and
+    band. In each band everyone meets the smallest id and one more member, another in each band."""
+    one_more = F.min(F.col("doc_id").bitwiseXOR(F.col("band"))).bitwiseXOR(F.col("band"))
+    hosts = keys.groupBy("band").agg(
+        F.min("doc_id").alias("low"), F.max("doc_id").alias("high"), one_more.alias("other")).where("low < high").drop("high")
+    host = F.explode(F.array_distinct(F.array("low", "other"))).alias("host")
+    return (
+        keys.join(hosts, "band").select("doc_id", host).where("doc_id <> host")
+        .groupBy(F.least("doc_id", "host").alias("a"), F.greatest("doc_id", "host").alias("b"))
+        .agg(F.count(F.lit(1)).alias("meetings"))
+    )
+
+
 def near_copies(docs: DataFrame, work_dir: str, id_col: str = "doc_id", text_col: str = "text",
                 least: float = LEAST_SIMILARITY) -> DataFrame:
-    """One row per row of `docs` with an id: doc_id, class_id (the smallest id of its class),
-    n_links (verified links to other texts) and kept, true for one row of each class.
+    """One row per row of `docs` with an id: doc_id (an integer), class_id (the smallest id of its
+    class) and kept, true for one row of each class.
 
     Equal texts are one class; a null text equals the empty text, which has no near copies. Rows
     repeated under one id are one document. Rows without an id are left out, as nothing could
@@ -136,23 +151,35 @@ def near_copies(docs: DataFrame, work_dir: str, id_col: str = "doc_id", text_col
     members = written(signed.select("doc_id", "digest").join(first, "digest").select("doc_id", "text_id").distinct(), "members")
     texts_once = members.where("doc_id = text_id").select("doc_id")
     keys = signed.join(texts_once, "doc_id", "left_semi").select("doc_id", F.explode("bands").alias("band"))
-    meetings = keys.groupBy("band").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
-    pairs = written(
-        keys.join(meetings, "band").select("doc_id", F.explode(F.array("low", "high")).alias("other"))
-        .where("doc_id <> other").select(F.least("doc_id", "other").alias("a"), F.greatest("doc_id", "other").alias("b")).distinct(),
-        "pairs")
-    compared = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    # The same kind of join at every size, so that small runs tell what large ones need.
-    held = written(texts.join(compared.hint("merge"), "doc_id", "left_semi").dropDuplicates(["doc_id"]), "texts")
-    both = (
-        pairs.join(held.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
-        .join(held.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b")
+    pairs = written(candidate_pairs(keys), "pairs")
+
+    # Most texts join their class through the candidate they share most bands with.
+    nearest = pairs.groupBy("b").agg(F.min(F.struct(-F.col("meetings"), "a")).alias("best")).select("b", "best.a")
+    roles = (
+        nearest.select(F.col("b").alias("doc_id"), F.col("a").alias("nearest"), F.lit(False).alias("leads"))
+        .unionByName(nearest.select(F.col("a").alias("doc_id"), F.lit(True).alias("leads")), allowMissingColumns=True)
+        .unionByName(pairs.select(F.col("a").alias("doc_id"), F.lit(False).alias("leads")), allowMissingColumns=True)
+        .groupBy("doc_id").agg(F.max("nearest").alias("nearest"), F.max("leads").alias("leads"))
+    )
+    held = written(texts.join(roles, "doc_id").dropDuplicates(["doc_id"]), "texts")
+    text_of = {side: held.select(F.col("doc_id").alias(side), F.col("text").alias(f"text_{side}")) for side in "ab"}
+    alike = similarity(F.col("text_a"), F.col("text_b")) >= least
+    leaders = held.where("leads").select(F.col("doc_id").alias("a"), F.col("text").alias("text_a"))
+    close = (
+        held.where("nearest is not null").select(F.col("doc_id").alias("b"), F.col("nearest").alias("a"), F.col("text").alias("text_b"))
+        .join(leaders, "a").where(alike).select("a", "b")
     )
-    links = written(both.where(similarity(F.col("text_a"), F.col("text_b")) >= least).select("a", "b"), "similar")
-    roots = components(links, join(work_dir, "classes"))
-    n_links = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count(F.lit(1)).alias("n_links"))
-    classes = roots.join(n_links, "node")
+    close = written(close, "close")
+    roots = components(close, join(work_dir, "close_classes"))
+
+    # The other candidates matter only where they could still join two classes.
+    root_of = {side: roots.select(F.col("node").alias(side), F.col("root").alias(f"root_{side}")) for side in "ab"}
+    apart = written(
+        pairs.join(nearest, ["a", "b"], "left_anti").join(root_of["a"], "a", "left").join(root_of["b"], "b", "left")
+        .where(F.coalesce("root_a", "a") != F.coalesce("root_b", "b")).select("a", "b"), "apart")
+    further = written(apart.join(text_of["a"], "a").join(text_of["b"], "b").where(alike).select("a", "b"), "further")
+    if not further.isEmpty():
+        roots = components(close.unionByName(further), join(work_dir, "classes"))
     class_id = F.coalesce("root", "text_id")
-    return members.join(classes, F.col("text_id") == F.col("node"), "left").select(
-        "doc_id", class_id.alias("class_id"), F.coalesce("n_links", F.lit(0)).alias("n_links"),
-        (F.col("doc_id") == class_id).alias("kept"))
+    return members.join(roots, F.col("text_id") == F.col("node"), "left").select(
+        "doc_id", class_id.alias("class_id"), (F.col("doc_id") == class_id).alias("kept"))
