@@ -27,12 +27,13 @@ WINDOW_WORDS = 13
 PHRASE_WORDS = 5
 # Windows of a phrase that occurs more often are compared one by one, which Spark can spread.
 FREQUENT_PHRASE = 20_000
-# Stretches that one automaton is compiled from, apart from those of its last phrase.
-SHARD_ROWS = 50_000
+# Stretches that one automaton is compiled from, unless a single phrase has more. An automaton of
+# this size stays in a core's cache, which makes it more than twice as fast as one ten times larger.
+SHARD_ROWS = 5_000
 
 
 def window_phrases(hashes: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each window of one text: the place of its first word, the hash of the chosen phrase and
+    """For each window within one text: the place of its first word, the hash of the chosen phrase and
     the place of that phrase, the first one with the smallest hash."""
     phrase = np.full(len(hashes), np.iinfo(np.uint64).max)
     found, places = runs(hashes, owner, PHRASE_WORDS)
@@ -66,15 +67,25 @@ def phrases(text: Column) -> Column:
     return chosen(text)
 
 
+def text_windows(texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """`window_phrases` of each text, with places counted from the text's first word."""
+    for _, n, hashes, owner in grouped_words(texts):
+        windows, phrase, at = window_phrases(hashes, owner)
+        begins = np.searchsorted(owner, np.arange(n + 1))
+        cuts = np.searchsorted(windows, begins)
+        for begin, i, j in zip(begins, cuts, cuts[1:]):
+            yield windows[i:j] - begin, phrase[i:j], at[i:j] - begin
+
+
 def stretches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """From doc_id, text, shared and frequent (phrases): the words of the windows that chose one
     place of a shared phrase, as one stretch; those of a frequent phrase window by window."""
     for rows in batches:
         out = []
-        for doc_id, text, shared, frequent in zip(rows["doc_id"], rows["text"], rows["shared"], rows["frequent"]):
+        chosen = text_windows(rows["text"].tolist())
+        for doc_id, text, shared, frequent, (windows, phrase, at) in zip(
+                rows["doc_id"], rows["text"], rows["shared"], rows["frequent"], chosen):
             words = text.encode("utf-8").split()
-            _, _, hashes, owner = next(grouped_words([text]))
-            windows, phrase, at = window_phrases(hashes, owner)
             held = np.isin(phrase, np.asarray(shared, np.int64).view(np.uint64))
             often = np.isin(phrase, np.asarray(frequent, np.int64).view(np.uint64))
             for single in (False, True):
@@ -126,10 +137,10 @@ def locate(rows: pd.DataFrame) -> pd.DataFrame:
 def locate_sorted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """`locate` over rows sorted by phrase, some whole phrases at a time."""
     held = pd.DataFrame()
-    for batch in batches:
-        held = pd.concat([held, batch]) if len(held) else batch
-        if len(held) >= SHARD_ROWS:
-            open_ = held["phrase"] == held["phrase"].iloc[-1]
+    for rows in (batch[i:i + SHARD_ROWS] for batch in batches for i in range(0, len(batch), SHARD_ROWS)):
+        held = pd.concat([held, rows]) if len(held) else rows
+        open_ = held["phrase"] == held["phrase"].iloc[-1]
+        if len(held) >= SHARD_ROWS and not open_.all():
             yield locate(held[~open_])
             held = held[open_]
     if len(held):
@@ -162,15 +173,18 @@ def remove_repeated_passages(docs: DataFrame, work_dir: str, id_col: str = "doc_
     A word goes when it lies in a window of WINDOW_WORDS words that also occurs in a document
     with a smaller id. A null text has no words. Rows repeated under one id with one text are one
     document, each in the result; an id with different texts isn't supported and rows without an
-    id are left out. The candidate stretches go to `work_dir`, a new shared folder.
+    id are left out. Phrases and candidate stretches go to `work_dir`, a new shared folder.
     """
     texts = docs.select(F.col(id_col).alias("doc_id"), whole_text(text_col).alias("text")).where("doc_id is not null")
+    path = join(work_dir, "phrases")
+    texts.select("doc_id", F.unhex(F.sha2("text", 256)).alias("digest"), phrases(F.col("text")).alias("phrases")).write.parquet(path)
+    chosen = docs.sparkSession.read.parquet(path)
     # A copy of a whole earlier text loses all of its windows; only first copies are searched.
-    digests = texts.select("doc_id", F.unhex(F.sha2("text", 256)).alias("digest"))
+    digests = chosen.select("doc_id", "digest")
     firsts = digests.groupBy("digest").agg(F.min("doc_id").alias("first_id"))
     copies = digests.join(firsts, "digest").where("doc_id > first_id").select(F.col("doc_id").alias("copy_id")).distinct()
 
-    held = texts.select("doc_id", F.explode(phrases(F.col("text"))).alias("phrase"))
+    held = chosen.select("doc_id", F.explode("phrases").alias("phrase"))
     shared = held.groupBy("phrase").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     frequent = F.when(F.col("n") > FREQUENT_PHRASE, F.col("phrase"))
     of_doc = held.join(shared, "phrase").groupBy("doc_id").agg(
