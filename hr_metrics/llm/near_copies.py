@@ -11,6 +11,10 @@ two members, not with everyone, so a group of copies costs no more than its size
 bring close relatives together apart from the rest of a large group. Similarity is then
 computed exactly, first with the nearest candidate and then between texts that are still in
 different classes, and links join texts into classes.
+
+Where a band still holds texts of several classes, two of them may be alike though neither is like
+the members that they were compared with. Those texts are joined on their rarest runs of words:
+similar texts always share one of these, while texts that only share a common passage don't.
 """
 
 from __future__ import annotations
@@ -31,6 +35,8 @@ SHINGLE_WORDS = 5
 LEAST_SIMILARITY = 0.8
 COORDINATES = 160
 BAND_ROWS = (5, 10)
+# Regions are counted in this many buckets to tell rare ones from common ones.
+COUNT_BITS = 21
 
 
 def regions(hashes: np.ndarray, owner: np.ndarray, texts: int) -> tuple[np.ndarray, np.ndarray]:
@@ -129,6 +135,86 @@ def candidate_pairs(keys: DataFrame) -> DataFrame:
     )
 
 
+def unsettled(keys: DataFrame) -> DataFrame:
+    """doc_id and root of the texts in bands of three or more that hold several classes, from
+    doc_id, root and band. In smaller bands everyone was compared with everyone."""
+    mixed = keys.groupBy("band").agg(
+        F.count(F.lit(1)).alias("n"), F.min("root").alias("low"), F.max("root").alias("high")).where("n > 2 and low < high")
+    return keys.join(mixed.select("band"), "band", "left_semi").select("doc_id", "root").distinct()
+
+
+def region_counts(texts: DataFrame) -> np.ndarray:
+    """How many regions of the column `text` fall in each bucket, by their first COUNT_BITS bits."""
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = np.zeros(1 << COUNT_BITS, np.int64)
+        for batch in batches:
+            for _, n, hashes, owner in grouped_words(batch["text"].tolist()):
+                region, _ = regions(hashes, owner, n)
+                total += np.bincount((region >> np.uint64(64 - COUNT_BITS)).astype(np.int64), minlength=len(total))
+        bucket = np.flatnonzero(total)
+        yield pd.DataFrame({"bucket": bucket, "n": total[bucket]})
+
+    found = texts.select("text").mapInPandas(count, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n")).toPandas()
+    counts = np.zeros(1 << COUNT_BITS, np.int64)
+    counts[found["bucket"].to_numpy(np.int64)] = found["n"]
+    return counts
+
+
+def rarest_regions(texts: DataFrame, counts: np.ndarray, least: float) -> DataFrame:
+    """The regions of each text (doc_id, root, text) that it must share with any similar one:
+    doc_id, root, size (regions of the text), region, place (from the rarest) and first, true for
+    those that it must share with a similar text of its size or more.
+
+    Of the regions in one order for all texts, a text of n can lack (1 - least) * n in a similar
+    one, and (1 - least) / (1 + least) * n in one that isn't smaller; the next region is shared.
+    """
+
+    def rarest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for start, n, hashes, owner in grouped_words(batch["text"].tolist()):
+                region, of = regions(hashes, owner, n)
+                order = np.lexsort((region, counts[(region >> np.uint64(64 - COUNT_BITS)).astype(np.int64)], of))
+                region, size = region[order], np.bincount(of, minlength=n)
+                place = np.arange(len(of)) - (np.cumsum(size) - size)[of]
+                size = size[of]
+                held = place <= (1 - least) * size + 1e-6
+                at = start + of[held]
+                yield pd.DataFrame({
+                    "doc_id": batch["doc_id"].to_numpy()[at], "root": batch["root"].to_numpy()[at], "size": size[held],
+                    "region": region[held].view(np.int64), "place": place[held],
+                    "first": (place <= (1 - least) / (1 + least) * size + 1e-6)[held]})
+
+    kind = {f.name: f.dataType.simpleString() for f in texts.schema}
+    return texts.select("doc_id", "root", "text").mapInPandas(
+        rarest, f"doc_id {kind['doc_id']}, root {kind['root']}, size long, region long, place long, first boolean")
+
+
+def pairs_by_rarest(rare: DataFrame, least: float) -> DataFrame:
+    """Pairs a < b of texts of different classes that could be similar, from `rarest_regions`. No
+    similar pair is missing."""
+    # A region's largest class isn't joined with itself, so a large class costs no more than its size.
+    classes = rare.groupBy("region", "root").agg(F.count(F.lit(1)).alias("n")).groupBy("region").agg(
+        F.max(F.struct("n", "root"))["root"].alias("largest"), F.count(F.lit(1)).alias("classes")).where("classes > 1")
+    shared = rare.join(classes.select("region", "largest"), "region")
+    # The smaller text of a pair has the shared region among its first ones.
+    smaller, larger = F.when(F.col("first"), F.lit("smaller")), F.lit("larger")
+    left = shared.where("root <> largest").select(
+        "region", F.explode(F.array_compact(F.array(smaller, larger))).alias("role"),
+        *[F.col(c).alias(f"{c}_l") for c in ("doc_id", "root", "size", "place")])
+    right = shared.select(
+        "region", F.explode(F.array_compact(F.array(F.when(F.col("first"), F.lit("larger")), F.lit("smaller")))).alias("role"),
+        *[F.col(c).alias(f"{c}_r") for c in ("doc_id", "root", "size", "place")])
+    in_role = F.when(F.col("role") == "smaller", F.col("size_l") <= F.col("size_r")).otherwise(F.col("size_l") > F.col("size_r"))
+    # If this is the rarest region that they share, no more than what follows it can be shared.
+    most = F.least(F.col("size_l") - F.col("place_l"), F.col("size_r") - F.col("place_r"))
+    enough = most + 1e-6 >= least / (1 + least) * (F.col("size_l") + F.col("size_r"))
+    return (
+        left.join(right, ["region", "role"]).where((F.col("root_l") != F.col("root_r")) & in_role & enough)
+        .select(F.least("doc_id_l", "doc_id_r").alias("a"), F.greatest("doc_id_l", "doc_id_r").alias("b")).distinct()
+    )
+
+
 def near_copies(docs: DataFrame, work_dir: str, id_col: str = "doc_id", text_col: str = "text",
                 least: float = LEAST_SIMILARITY) -> DataFrame:
     """One row per row of `docs` with an id: doc_id (an integer), class_id (the smallest id of its
@@ -179,7 +265,21 @@ def near_copies(docs: DataFrame, work_dir: str, id_col: str = "doc_id", text_col
         .where(F.coalesce("root_a", "a") != F.coalesce("root_b", "b")).select("a", "b"), "apart")
     further = written(apart.join(text_of["a"], "a").join(text_of["b"], "b").where(alike).select("a", "b"), "further")
     if not further.isEmpty():
-        roots = components(close.unionByName(further), join(work_dir, "classes"))
+        close = close.unionByName(further)
+        roots = components(close, join(work_dir, "classes"))
+
+    # Members of a band that are still in different classes may not have been compared.
+    root = F.coalesce("root", "doc_id").alias("root")
+    rooted = signed.join(texts_once, "doc_id", "left_semi").join(roots, F.col("doc_id") == F.col("node"), "left")
+    left_over = written(
+        held.join(unsettled(rooted.select("doc_id", root, F.explode("bands").alias("band"))), "doc_id")
+        .select("doc_id", "root", "text"), "unsettled")
+    if not left_over.isEmpty():
+        rare = written(rarest_regions(left_over, region_counts(left_over), least), "rarest")
+        missed = written(pairs_by_rarest(rare, least).join(pairs, ["a", "b"], "left_anti"), "missed")
+        late = written(missed.join(text_of["a"], "a").join(text_of["b"], "b").where(alike).select("a", "b"), "late")
+        if not late.isEmpty():
+            roots = components(close.unionByName(late), join(work_dir, "all_classes"))
     class_id = F.coalesce("root", "text_id")
     return members.join(roots, F.col("text_id") == F.col("node"), "left").select(
         "doc_id", class_id.alias("class_id"), (F.col("doc_id") == class_id).alias("kept"))

@@ -150,6 +150,17 @@ def test_near_copies_find_all_similar_texts(spark, docs, nothing):
 
 
 @needs_tokenizers
+def test_near_copies_find_a_pair_in_a_large_family(spark, nothing):
+    # Texts made up for the test: all share a passage of 100 runs of words. Only two of them have
+    # so few words of their own that they are alike.
+    passage = " ".join(f"shared{i}" for i in range(104))
+    pair = {1777, 2888}
+    rows = [(i, passage + "".join(f" own{i}x{k}" for k in range(10 if i in pair else 40))) for i in range(4000)]
+    found = near_copies.near_copies(spark.createDataFrame(rows, "doc_id long, text string"), new_run_dir(spark, "test"))
+    class_of = {r["doc_id"]: r["class_id"] for r in found.collect()}
+    assert class_of == {i: 1777 if i in pair else i for i in range(4000)}
+
+
 def test_packing_places_every_token_once(spark, docs, nothing):
     import tokenizers
 
