@@ -11,19 +11,31 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 from hashlib import blake2b
+from itertools import takewhile
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Forms of address before a name, by the gender that they carry.
-MALE_TITLES = ["Mr", "Herr", "Herrn", "Monsieur", "Señor", "Signor", "Господин", "Κύριος"]
-FEMALE_TITLES = ["Mrs", "Ms", "Miss", "Frau", "Madame", "Mademoiselle", "Señora", "Señorita", "Signora", "Госпожа", "Κυρία"]
-# Letters that replace each other: vowels and consonants of each script.
-LETTERS = ["aeiou", "bcdfghjklmnpqrstvwxyz", "аеиоуыэюя", "бвгджзклмнпрстфхцчшщ", "αεηιουω", "βγδζθκλμνξπρστφχψ"]
+MALE_TITLES = ["Mr", "Herr", "Herrn", "Monsieur", "Señor", "Signor", "Господин", "Κύριος", "السيد", "מר"]
+FEMALE_TITLES = ["Mrs", "Ms", "Miss", "Frau", "Madame", "Mademoiselle", "Señora", "Señorita", "Signora", "Госпожа", "Κυρία", "السيدة", "גברת"]
+OTHER_TITLES = ["Mx", "Dr", "Doctor", "Prof", "Professor", "Sir", "Madam", "Доктор", "Профессор", "Δρ", "الدكتور", "الدكتورة", "ד״ר", "פרופ׳"]
+TITLES = "|".join(sorted(MALE_TITLES + FEMALE_TITLES + OTHER_TITLES, key=len, reverse=True))
+# In a text all in capitals, a name ends before these.
+NO_NAMES = set("A AN AND ARE AS AT BUT BY CAN DID FOR FROM HAD HAS HAVE HE HER HIS IN IS IT NOT OF ON OR SAID SAYS SHE THAT THE TO WAS WHO WILL WITH".split())
+# Letters that replace each other: vowels and consonants of each script. Scripts that are not
+# listed have the alphabets of `letters_like`.
+LETTERS = ["aeiou", "bcdfghjklmnpqrstvwxyz", "аеиоуыэюя", "бвгджзклмнпрстфхцчшщ", "αεηιουω", "βγδζθκλμνξπρστφχψ",
+           "אבגדהוזחטיכלמנסעפצקרשת", "ابتثجحخدذرزسشصضطظعغفقكلمنهوي"]
+# Chinese characters and Korean syllables, whose names have no ending that tells the gender.
+SYLLABLES = [(0x4E00, 0x9FFF), (0xAC00, 0xD7A3)]
+# Vowel signs and accents that follow a letter and belong to its word.
+MARKS = "\u0300-\u036F\u0591-\u05C7\u064B-\u065F\u0900-\u0903\u093A-\u094F\u0E31\u0E34-\u0E3A\u0E47-\u0E4E"
 OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
-NAME = r"[^\W\d_][^\W\d_]+"
+NAME = rf"[^\W\d_](?:[^\W\d_]|[{MARKS}])+"
 
 PATTERNS = {
     "email": r"(?<![\w.+%-])[\w.+%-]{1,64}@[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{1,63})*\.[A-Za-z]{2,24}(?![\w-])",
@@ -33,14 +45,37 @@ PATTERNS = {
     "iban": r"\b[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?\b",
     "ssn": r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])",
     "phone": r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\)|\d{3})[ .-]?\d{3}[ .-]\d{4}(?![\w-])|(?<![\w+])\+\d{1,3}(?:[ .()/-]{1,2}\d{2,5}){2,5}(?!\w)",
-    "name": rf"\b(?:{'|'.join(MALE_TITLES + FEMALE_TITLES)})\b\.? (?P<name>{NAME}(?: {NAME})?)",
+    "name": rf"\b(?:(?i:{TITLES})(?!\w)\.? )+(?P<name>{NAME}(?: {NAME})?)",
 }
-# Every entity but a name holds one of these; most texts hold none and are not searched further.
-MAY_HOLD = {"email": "@", "secret": r"AKIA|[:=]", "name": "|".join(MALE_TITLES + FEMALE_TITLES)}
+# Every entity holds one of these, a name's in small letters; most texts hold none and are not
+# searched further.
+MAY_HOLD = {"email": "@", "secret": r"AKIA|[:=]", "name": rf"\b(?:{TITLES.lower()})[. ]"}
 FOUND = {kind: re.compile(pattern) for kind, pattern in PATTERNS.items()}
 HINTS = {kind: re.compile(MAY_HOLD.get(kind, r"\d{2}")) for kind in PATTERNS}
 
 
+@lru_cache(maxsize=10_000)
+def letters_like(letter: str) -> str | None:
+    """The alphabet of a small letter, or of one without case: its entry in LETTERS, else all such
+    letters near it in Unicode that no entry has. None for other characters."""
+
+    def plain(c: str) -> bool:
+        return c.isalpha() and len(c.upper()) == 1 and c.upper().lower() == c
+
+    known = next((a for a in LETTERS if letter in a), None)
+    if known or not plain(letter):
+        return known
+    code = ord(letter)
+    first, last = next(((a, b) for a, b in SYLLABLES if a <= code <= b), (code & ~127, code | 127))
+    return "".join(c for c in map(chr, range(first, last + 1)) if plain(c) and not any(c in a for a in LETTERS))
+
+
+def is_name(word: str) -> bool:
+    """Whether a word after a form of address can be a name: it starts with a capital or with a
+    letter of a script without them."""
+    return word[0] == word[0].upper() and not re.fullmatch(TITLES, word, re.IGNORECASE)
+
+
 class Permutation:
     """A keyed permutation of the numbers below any size that moves each of them."""
 
@@ -119,8 +154,8 @@ class Surrogates:
         plain = name.lower()
         if len(plain) != len(name):
             return name
-        alphabets = [next((a for a in LETTERS if c in a), None) for c in plain]
-        if len(plain) > 2:
+        alphabets = [letters_like(c) for c in plain]
+        if len(plain) > 2 and not any(a <= ord(plain[-1]) <= b for a, b in SYLLABLES):
             alphabets[-1] = None
         moved = self.spell(plain, alphabets, "name")
         return "".join(m.upper() if c.isupper() else m for m, c in zip(moved, name))
@@ -184,17 +219,22 @@ class Surrogates:
                 spans.append((start, stop, kind))
 
         for kind, pattern in FOUND.items():
-            if not HINTS[kind].search(text):
+            if not HINTS[kind].search(text.lower() if kind == "name" else text):
                 continue
             names = set()
             for m in pattern.finditer(text):
                 group = "name" if kind == "name" else "value" if kind == "secret" and m["value"] else 0
                 if kind == "name":
-                    names.update(w for w in m["name"].split(" ") if w[0].isupper() and not w.isupper())
+                    found = takewhile(lambda w: w not in NO_NAMES, m["name"].split(" "))
+                    names.update(filter(is_name, found))
                 else:
                     add(*m.span(group), kind)
             if names:
-                for m in re.finditer(rf"\b(?:{'|'.join(map(re.escape, sorted(names)))})\b", text):
+                # Chinese has no spaces between words, so a name can stand amid other characters.
+                anywhere = {w for w in names if "\u4E00" <= w[0] <= "\u9FFF"}
+                parts = ["|".join(map(re.escape, sorted(some, key=lambda w: (-len(w), w)))) for some in (anywhere, names - anywhere)]
+                whole = rf"(?<!\w)(?:{parts[1]})(?![\w{MARKS}])"
+                for m in re.finditer("|".join(([parts[0]] if anywhere else []) + ([whole] if parts[1] else [])), text):
                     add(*m.span(), kind)
         return sorted(spans)
 

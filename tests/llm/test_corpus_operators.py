@@ -241,6 +241,24 @@ def test_surrogates_hide_and_keep_references(spark):
     assert surrogates.replace_personal_data(df, "other key").where("doc_id = 1").first().text != out[1]
 
 
+@pytest.mark.parametrize("text, names", [
+    # People made up for the test.
+    ("Mr SMITH met Mr Smith.", ["SMITH", "Smith"]),
+    ("MR JOHN SMITH WAS HERE", ["JOHN", "SMITH"]),
+    ("Ask Dr Miller or Prof. Dr. Huber; Miller knows.", ["Miller", "Huber"]),
+    ("Mr 王小明, 昨天王小明来了", ["王小明"]),
+    ("السيد محمد هنا", ["محمد"]),
+    ("מר כהן כאן", ["כהן"]),
+    ("Mr मोहन, Ms Đỗ", ["मोहन", "Đỗ"]),
+])
+def test_surrogates_for_names_of_any_case_and_script(text, names):
+    out, entities = surrogates.Surrogates("a key").replace(text)
+    assert {e[1] for e in entities} >= set(names)
+    assert not any(name in out for name in names), out
+    assert len(out) == len(text)
+    assert all(word in out for word in ("WAS", "HERE", "met", "knows", "昨天", "来了", "Dr", "Prof") if word in text)
+
+
 def test_class_model(spark, docs, nothing):
     """The word scores equal brute force; on held-out texts of a grammar the classes do better."""
     rng = random.Random(3)
