@@ -21,8 +21,8 @@ def _only(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
 
 def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that pass the quality rules."""
-    trusted = jobs.trusted_documents(jobs.table(spark, tables_dir, "labels"))
-    return _only(docs, quality.judge_documents(docs, trusted))
+    labels = jobs.table(spark, tables_dir, "labels")
+    return _only(docs, quality.judge_documents(docs, jobs.trusted_documents(labels), toxicity=labels))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

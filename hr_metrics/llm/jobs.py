@@ -37,8 +37,8 @@ def trusted_documents(labels: DataFrame) -> DataFrame:
 
 def run_quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rule counts, likeness to trusted text and verdict of every document."""
-    return quality.judge_documents(
-        table(spark, tables_dir, "documents"), trusted_documents(table(spark, tables_dir, "labels")))
+    labels = table(spark, tables_dir, "labels")
+    return quality.judge_documents(table(spark, tables_dir, "documents"), trusted_documents(labels), toxicity=labels)
 
 
 def run_url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:

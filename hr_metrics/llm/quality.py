@@ -1,9 +1,12 @@
-"""Document quality: fixed rules and likeness to trusted text.
+"""Document quality: fixed rules, likeness to trusted text and words that mark toxic text.
 
 Words and pairs of neighbouring words are hashed into a fixed number of buckets. Two multinomials
 over the buckets are counted: one over the trusted documents, one over the whole corpus. A
 document's score is the mean log ratio of the two over its features, so it doesn't depend on the
 length, and every document is held against the same threshold.
+
+A mean over a long text hides a toxic sentence in it. So words that are far more common in texts
+labelled toxic than in the other labelled ones are looked for too, and a single one is enough.
 """
 
 from __future__ import annotations
@@ -23,8 +26,14 @@ MOST_TRUSTED = 50_000
 # Log ratios are added up as integers of this unit, so that the order of adding changes nothing.
 RATIO_UNIT = 1e-6
 PRIOR_FEATURES = 200_000.0
-# Labelled clean documents score above this, and labelled poor ones below it.
-LEAST_SCORE = -0.14
+# Held-out documents labelled clean score above this, and nearly all labelled poor below it.
+LEAST_SCORE = -0.08
+
+
+# A word marks toxic texts if its share of them is this many times its share of the others, and if
+# the log-likelihood ratio of the two shares rules out chance, also among millions of words.
+TOXIC_TIMES = 10.0
+TOXIC_EVIDENCE = 30.0
 
 
 def _let(value: Column, use) -> Column:
@@ -116,11 +125,36 @@ def bucket_ratios(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     return counts.join(F.broadcast(total)).select("bucket", F.round(ratio / RATIO_UNIT).cast("long").alias("ratio"))
 
 
+def plain_words(text: Column) -> Column:
+    """The words of a text in small letters, without punctuation."""
+    return F.split(F.lower(text), r"[^\p{L}\p{M}\p{N}]+")
+
+
+def toxic_words(docs: DataFrame, toxicity: DataFrame) -> DataFrame:
+    """The column `word`: words that mark toxic texts. `toxicity` holds doc_id and toxic (0 or 1)."""
+    known = toxicity.where("toxic is not null").groupBy(F.col("doc_id").alias("known_id")).agg(F.max("toxic").alias("toxic"))
+    labelled = docs.join(known, F.col("doc_id") == F.col("known_id")).select("text", F.col("toxic").cast("double").alias("toxic"))
+    total = labelled.agg(F.sum("toxic").alias("all_bad"), F.sum(1 - F.col("toxic")).alias("all_good"))
+    counts = labelled.select("toxic", F.explode(F.array_distinct(plain_words(F.col("text")))).alias("word")).where("word <> ''").groupBy("word").agg(
+        F.sum("toxic").alias("bad"), F.sum(1 - F.col("toxic")).alias("good")).where("bad > 1")
+    bad, good, all_bad, all_good = map(F.col, ("bad", "good", "all_bad", "all_good"))
+    share = (bad + good) / (all_bad + all_good)
+
+    def surprise(seen: Column, of: Column) -> Column:
+        return F.when(seen > 0, seen * F.log(seen / of)).otherwise(0.0)
+
+    evidence = 2 * (surprise(bad, all_bad * share) + surprise(good, all_good * share)
+                    + surprise(all_bad - bad, all_bad * (1 - share)) + surprise(all_good - good, all_good * (1 - share)))
+    return counts.join(F.broadcast(total)).where(
+        (bad * all_good > TOXIC_TIMES * good * all_bad) & (evidence > TOXIC_EVIDENCE)).select("word")
+
+
 def judge_documents(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                    least_score: float = LEAST_SCORE) -> DataFrame:
+                    least_score: float = LEAST_SCORE, toxicity: DataFrame | None = None) -> DataFrame:
     """One row per row of `docs`: the columns of `rule_counts`, the score and `kept`.
 
-    A document that fails the rules goes, and so does one whose score is below `least_score`.
+    A document that fails the rules goes, and so does one whose score is below `least_score` or,
+    with `toxicity` (doc_id and toxic, 0 or 1), one that holds a word that marks toxic texts.
     Rows repeated under one id share one score over all their texts. Without trusted documents
     every score is 0. An empty table gives an empty result.
     """
@@ -131,7 +165,15 @@ def judge_documents(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id",
         .agg((F.sum("ratio") * RATIO_UNIT / F.count(F.lit(1))).alias("score"))
     )
     score = F.coalesce("score", F.lit(0.0))
-    return (
+    judged = (
         rule_counts(texts).join(scores, F.col("doc_id").eqNullSafe(F.col("scored")), "left").drop("scored")
         .withColumn("score", score).withColumn("kept", ~F.col("base_failed") & (F.col("score") >= least_score))
     )
+    if toxicity is None:
+        return judged
+    # One row, so that every text is held against all of the words at once.
+    marks = toxic_words(texts, toxicity).agg(F.collect_list("word").alias("marks"))
+    toxic = texts.join(F.broadcast(marks)).where(F.arrays_overlap(plain_words(F.col("text")), "marks")).select(
+        F.col("doc_id").alias("toxic_id")).distinct()
+    return judged.join(toxic, F.col("doc_id").eqNullSafe(F.col("toxic_id")), "left").withColumn(
+        "kept", F.col("kept") & F.col("toxic_id").isNull()).drop("toxic_id")

@@ -210,6 +210,20 @@ def test_quality_rules_equal_brute_force(spark, docs, nothing):
     assert {r.score for r in quality.judge_documents(docs, trusted.limit(0)).collect()} == {0.0}
 
 
+def test_quality_rejects_a_toxic_word_in_a_long_text(spark):
+    # Made-up texts; "vileword" stands for an insult.
+    rng = random.Random(5)
+
+    def plain(n: int) -> str:
+        return " ".join(f"w{rng.randrange(3000)}" for _ in range(n))
+
+    rows = [(i, plain(200) + (" Vileword! " if i % 8 == 0 else " ") + plain(200)) for i in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i % 8 == 0)) for i in range(200)], "doc_id long, toxic int")
+    judged = quality.judge_documents(docs, labels.where("toxic = 0").select("doc_id"), toxicity=labels).collect()
+    assert {r.doc_id for r in judged if r.kept} == {i for i in range(400) if i % 8}
+
+
 def test_url_verdicts(spark):
     urls = {
         "http://example.com/en/x": ("example.com/en/", "block"), "http://WWW.Example.com/en/x?q": ("www.example.com/en/", "allow"),
