@@ -20,6 +20,14 @@ RULES = [
     ("net", "/es/", "block"),
     ("net", "/fr/", "block"),
 ]
+# Suffixes of two labels under which domains are registered; all others have one label.
+LONG_SUFFIXES = [f"{second}.{country}" for country, seconds in {
+    "uk": "ac co gov ltd me net nhs org plc sch", "au": "com edu gov id net org", "nz": "ac co geek govt net org school",
+    "jp": "ac ad co ed go gr lg ne or", "kr": "ac co go ne or re", "cn": "ac com edu gov net org", "tw": "com edu gov idv net org",
+    "hk": "com edu gov idv net org", "sg": "com edu gov net org", "in": "ac co edu gov net org", "za": "ac co gov net org web",
+    "br": "com edu gov net org", "ar": "com edu gob net org", "mx": "com edu gob net org", "tr": "com edu gov net org",
+    "il": "ac co gov net org", "id": "ac co go or web", "th": "ac co go in or", "ua": "com edu gov net org", "pl": "com edu gov net org",
+}.items() for second in seconds.split()]
 PRIOR_PAGES = 10.0
 TOLERATED_BAD_RATE = 0.5
 BOUND_DEVIATIONS = 1.645
@@ -37,14 +45,23 @@ def path_of(url: Column) -> Column:
     return F.coalesce(F.regexp_extract(url, r"(?s)^.*?://[^/?#]*([^?#]*)", 1), F.lit(""))
 
 
+def _last_labels(host: Column, more: int) -> Column:
+    """The suffix of a host and `more` labels before it; a numeric address is left whole."""
+    long = F.substring_index(host, ".", -2).isin(LONG_SUFFIXES)
+    return (
+        F.when(host.rlike(r"^\d+(\.\d+){3}$"), host)
+        .when(long, F.substring_index(host, ".", -2 - more)).otherwise(F.substring_index(host, ".", -1 - more))
+    )
+
+
 def domain_of(host: Column) -> Column:
-    """The registered domain, taken as the last three labels (two where there are no more)."""
-    return F.substring_index(host, ".", -3)
+    """The registered domain: the suffix and one label more."""
+    return _last_labels(host, 1)
 
 
 def suffix_of(host: Column) -> Column:
-    """The last two labels, under which domains are registered."""
-    return F.substring_index(host, ".", -2)
+    """The last label or labels, under which domains are registered."""
+    return _last_labels(host, 0)
 
 
 def longest_rule(host: Column, path: Column, rules: list[tuple[str, str, str]]) -> Column:

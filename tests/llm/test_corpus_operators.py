@@ -255,6 +255,18 @@ def test_surrogates_hide_and_keep_references(spark):
     assert surrogates.replace_personal_data(df, "other key").where("doc_id = 1").first().text != out[1]
 
 
+def test_url_domains_and_suffixes(spark):
+    hosts = {"blog.foo.org": ("foo.org", "org"), "foo.org": ("foo.org", "org"), "a.b.foo.co.uk": ("foo.co.uk", "co.uk"),
+             "10.0.0.7": ("10.0.0.7", "10.0.0.7"), "": ("", "")}
+    df = spark.createDataFrame([(h,) for h in hosts], "host string")
+    found = df.select("host", url_reputation.domain_of(F.col("host")), url_reputation.suffix_of(F.col("host"))).collect()
+    assert {r[0]: (r[1], r[2]) for r in found} == hosts
+    # Five bad pages say too little against a suffix where most pages are good.
+    outcomes = spark.createDataFrame([("foo.org", 1)] * 5 + [("other.org", 1)] * 240 + [("other.org", 0)] * 760, "host string, bad int")
+    page = spark.createDataFrame([(1, "http://foo.org/x")], "page_id long, url string")
+    assert url_reputation.judge_pages(page, outcomes, rules=[]).first().verdict == "allow"
+
+
 @pytest.mark.parametrize("text, names", [
     # People made up for the test.
     ("Mr SMITH met Mr Smith.", ["SMITH", "Smith"]),
