@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hr_metrics.llm import byte_bpe, class_model, exact_copies, near_copies, packing, pieces, quality, repeated_passages, surrogates, url_reputation
+from hr_metrics.llm import byte_bpe, class_model, exact_copies, near_copies, packing, pieces, quality, repeated_passages, surrogates, target_sampling, url_reputation
 from hr_metrics.llm.text import whole_text
 from hr_metrics.plans.workspace import join, new_run_dir
 
@@ -89,3 +89,9 @@ def run_class_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     scores = class_model.class_model_scores(
         table(spark, tables_dir, "documents"), ~held_out, new_run_dir(spark, "class_model"))
     return scores.select("doc_id", (~F.col("trained_on")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def run_target_sampling(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A quarter of the longer documents, drawn for their likeness to the benchmark's texts."""
+    return target_sampling.resample(
+        table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"), new_run_dir(spark, "target_sampling"))
