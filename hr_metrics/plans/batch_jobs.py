@@ -68,7 +68,7 @@ def run_headcount_incremental_merge(spark: SparkSession, tables_dir: str, waterm
     w = F.lit(utc(watermark))
     loads.load_headcount(spark, raw.where(F.col("loaded_at") <= w), join(base, "initial"))
     return loads.merge_headcount_batch(spark, loads.mart_dir(join(base, "initial")), join(base, "state"),
-                                       raw.where(F.col("loaded_at") > w), utc(watermark))
+                                       raw.where(F.col("loaded_at") > w))
 
 
 def run_trend_csv_export(spark: SparkSession, tables_dir: str, department=EXPORT_DEPARTMENTS, level=None,

@@ -220,7 +220,7 @@ def test_merge_is_restartable(spark, tables):
 
     raw = read_table(spark, tables, "headcount_daily")
     again = merge_headcount_batch(spark, mart_dir(os.path.join(base, "initial")), os.path.join(base, "state"),
-                                  raw.where(F.col("loaded_at") > F.lit(bj.MERGE_WATERMARK)), bj.MERGE_WATERMARK)
+                                  raw.where(F.col("loaded_at") > F.lit(bj.MERGE_WATERMARK)))
     assert collections.Counter(map(tuple, again.collect())) == rows
 
 
@@ -403,15 +403,12 @@ def test_merge_in_several_batches_equals_full_load(spark, tables):
         batch = raw.where(F.col("loaded_at") > F.lit(lo))
         if hi is not None:
             batch = batch.where(F.col("loaded_at") <= F.lit(hi))
-        watermark = hi or dt.datetime(2100, 1, 1, tzinfo=dt.timezone.utc)
-        merged = merge_headcount_batch(spark, mart_dir(os.path.join(base, "initial")), os.path.join(base, "state"),
-                                       batch, watermark)
+        merged = merge_headcount_batch(spark, mart_dir(os.path.join(base, "initial")), os.path.join(base, "state"), batch)
     want = collections.Counter(map(tuple, conformed_headcount(raw).collect()))
     assert collections.Counter(map(tuple, merged.collect())) == want
     from hr_metrics.plans.loads import committed_watermark
 
-    mark = committed_watermark(spark, os.path.join(base, "state")).first()[0]
-    assert mark.replace(tzinfo=dt.timezone.utc) == dt.datetime(2100, 1, 1, tzinfo=dt.timezone.utc)
+    assert committed_watermark(spark, os.path.join(base, "state")).first()[0] == raw.agg(F.max("loaded_at")).first()[0]
 
 
 def test_reports_on_a_loaded_mart_equal_reports_on_raw_rows(spark, tables):
