@@ -38,14 +38,23 @@ def test_upsert_stopped_in_the_swap_loses_nothing(spark):
     merge([(3, 1, "a")], "2")
     whole = stored()
     assert len(whole) == 21 and (3, 1, "a") in whole
-    # The state between the removal of the old partition and the arrival of the new one.
-    shutil.rmtree(os.path.join(target, "part=a"))
-    os.remove(os.path.join(staging, "2", upsert.SWAPPED))
-    spark.catalog.refreshByPath(target)
-    merge([(3, 1, "a")], "2")
-    assert stored() == whole
+
+    def stop_in_the_swap(name):
+        # The state between the removal of the old partition and the arrival of the new one.
+        shutil.rmtree(os.path.join(target, "part=a"))
+        os.remove(os.path.join(staging, name, upsert.SWAPPED))
+        spark.catalog.refreshByPath(target)
+
+    stop_in_the_swap("2")
     merge([(3, 1, "a")], "2")
     assert stored() == whole
+    # Other updates after the stop, to the partition that is gone or to another one.
+    stop_in_the_swap("2")
+    merge([(4, 7, "a")], "3")
+    assert stored() == sorted({*whole, (4, 7, "a")} - {(4, 0, "a")})
+    stop_in_the_swap("3")
+    merge([(99, 5, "b")], "4")
+    assert stored() == sorted({*whole, (4, 7, "a"), (99, 5, "b")} - {(4, 0, "a"), (99, 0, "b")})
 
 
 def test_merged_partitions_have_few_files(spark):
@@ -72,6 +81,25 @@ def test_result_stored_again_after_a_purge_is_live(spark):
     assert store.live(NOON).count() == 0
 
 
+def test_a_stopped_rerun_leaves_stored_results_as_they_are(spark):
+    store = ResultStore(spark, new_run_dir(spark, "test_store"))
+    rows = spark.createDataFrame([("k1", 1), ("k2", 2)], "cache_key string, v int")
+
+    def seen():
+        return sorted(tuple(r)[:2] for r in store.read_rows("r", store.live(NOON)).select("cache_key", "v").collect())
+
+    store_results(store, "run1", {"r": (rows, rows)}, NOON, None)
+    before = seen()
+    assert before == [("k1", 1), ("k2", 2)]
+    # A second attempt writes its first result and stops.
+    store.write_result("r", "run1", rows.where("v = 1").withColumn("v", F.lit(7)))
+    assert seen() == before
+    # A whole one takes the place of the first.
+    store_results(store, "run1", {"r": (rows.withColumn("v", F.col("v") + 10), rows)}, NOON, None)
+    assert seen() == [("k1", 11), ("k2", 12)]
+    assert store.manifest().count() == 2
+
+
 def test_every_payload_element_gives_a_row(spark):
     payloads = ['[{"date":"2024-01-02","department":"A","level":"L1","headcount":3.0}, 5]', "[1,2]", "[]", "no json"]
     puts = spark.createDataFrame(
