@@ -26,19 +26,18 @@ HEADCOUNT_CHECKS = [
 def headcount_quality_report(df: DataFrame) -> DataFrame:
     """Offending stored rows per check, always all nine checks.
 
-    One aggregation to distinct rows with their multiplicity, one window over each grain's
-    distinct rows (a grain holds a handful of versions), then one global aggregate.
+    The rows are dealt out once by grain. Distinct rows, each with its number of copies, and then
+    grains are counted where they are, before one global sum.
     """
-    cols = df.columns
-    distinct_rows = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("n"))
-    versions = distinct_rows.withColumn("versions", F.count(F.lit(1)).over(Window.partitionBy(*HEADCOUNT_GRAIN)))
+    distinct_rows = df.repartition(*HEADCOUNT_GRAIN).groupBy(*df.columns).agg(F.count(F.lit(1)).alias("n"))
     n = F.col("n")
 
     def rows_where(cond):
-        return F.coalesce(F.sum(F.when(cond, n).otherwise(0)), F.lit(0)).cast("bigint")
+        return F.sum(F.when(cond, n).otherwise(0))
 
     late = F.unix_micros(F.col("loaded_at")) > (F.unix_date(F.col("date")).cast("bigint") + 2) * 86_400_000_000
-    agg = versions.agg(
+    versions = F.count(F.lit(1))
+    by_grain = distinct_rows.groupBy(*[F.col(c).alias(f"grain_{c}") for c in HEADCOUNT_GRAIN]).agg(
         rows_where(F.col("team").isNull()).alias("null_team"),
         rows_where(F.col("level").isNull()).alias("null_level"),
         rows_where(F.col("employment_type").isNull()).alias("null_employment_type"),
@@ -47,10 +46,11 @@ def headcount_quality_report(df: DataFrame) -> DataFrame:
         rows_where(F.col("employment_type").isNotNull() & ~F.col("employment_type").isin(EMPLOYMENT_TYPES)).alias(
             "unknown_employment_type"
         ),
-        F.coalesce(F.sum(n - 1), F.lit(0)).cast("bigint").alias("exact_repeat"),
-        F.coalesce(F.sum(F.when(F.col("versions") > 1, 1).otherwise(0)), F.lit(0)).cast("bigint").alias("restated"),
+        F.sum(n - 1).alias("exact_repeat"),
+        F.when(versions > 1, versions).otherwise(0).alias("restated"),
         rows_where(late).alias("late"),
     )
+    agg = by_grain.agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in HEADCOUNT_CHECKS])
     checks = F.array(*[F.struct(F.lit(c).alias("check_name"), F.col(c).alias("offending")) for c in HEADCOUNT_CHECKS])
     return agg.select(F.inline(checks))
 

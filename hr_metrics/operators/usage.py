@@ -32,10 +32,10 @@ def view_usage(requests: DataFrame) -> DataFrame:
 def role_access_summary(requests: DataFrame, policies: DataFrame) -> DataFrame:
     """Requests per role (null is a group) and page, and whether the role has masked columns.
 
-    The policy table is a fixed, handful-row configuration table, so it is broadcast.
+    Requests are counted before the join, so both of its sides are small.
     """
     counts = distinct_requests(requests).groupBy("role", "page").agg(F.count(F.lit(1)).alias("requests"))
-    roles = F.broadcast(masked_roles(policies))
+    roles = masked_roles(policies)
     out = counts.join(roles, counts["role"].eqNullSafe(roles["role"]), "left")
     return out.select(counts["role"], "page", "requests", F.coalesce(F.col("masked"), F.lit(False)).alias("masked"))
 

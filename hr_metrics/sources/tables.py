@@ -1,8 +1,8 @@
 """Declared schemas of the workforce marts and the reporting layer's tables, and readers for them.
 
-Every table is read with its declared schema, so a column that the upstream drops or retypes
-fails the read instead of silently changing a result. Columns are selected in declared order
-with explicit casts (the conform step), which also pins decimal scales for later arithmetic.
+A column that the upstream drops fails the read instead of silently changing a result. Columns are
+selected in declared order with explicit casts (the conform step), which also pins decimal scales
+for later arithmetic; casts to the type that a column has already cost nothing.
 """
 
 from __future__ import annotations
@@ -140,16 +140,16 @@ def conform(df: DataFrame, name: str) -> DataFrame:
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read one mart with its declared schema and conform it.
+    """Read one mart and conform it to its declared schema; a missing column is an error.
 
     Filters and projections applied later are pushed into the Parquet scan by Catalyst.
     """
-    schema, path = SCHEMAS[name], table_path(tables_dir, name)
-    # With a schema given, Spark would fill a column that the files lack with nulls.
-    missing = set(schema.fieldNames()) - set(spark.read.parquet(path).columns)
+    # The files' own schema is read: with a given one, Spark would fill a missing column with nulls.
+    stored = spark.read.parquet(table_path(tables_dir, name))
+    missing = set(SCHEMAS[name].fieldNames()) - set(stored.columns)
     if missing:
         raise ValueError(f"table {name} lacks the columns {sorted(missing)}")
-    return conform(spark.read.schema(schema).parquet(path), name)
+    return conform(stored, name)
 
 
 def read_catalog_table(spark: SparkSession, qualified_name: str, name: str) -> DataFrame:

@@ -40,32 +40,20 @@ def valid_rows(stream: DataFrame) -> DataFrame:
 def make_fold(grain: list[str]):
     """The per-key state update. Built as a closure so that it is shipped to the executors by
     value and needs only pandas there, not this package."""
-
-    def clean(v):
-        return None if v is None or (isinstance(v, float) and v != v) else v
+    columns = [*grain, "loaded_us", "headcount"]
 
     def fold(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         department, date = key
-        # grain -> (loaded_us, headcount); the largest pair wins: newest load, then the larger
-        # headcount. Missing values compare equal, so null team, level or type is one grain.
-        best: dict[tuple, tuple[int, int]] = {}
+        rows = [b[columns] for b in batches]
         if state.exists:
-            teams, levels, types, loaded, counts = state.get
-            for g, lu, c in zip(zip(teams, levels, types), loaded, counts):
-                best[g] = (lu, c)
-        for b in batches:
-            cols = [b[c].tolist() for c in grain]
-            for t, lv, ty, lu, c in zip(*cols, b["loaded_us"].tolist(), b["headcount"].tolist()):
-                g = (clean(t), clean(lv), clean(ty))
-                cand = (int(lu), int(c))
-                if g not in best or cand > best[g]:
-                    best[g] = cand
-        grains = list(best)
-        state.update((
-            [g[0] for g in grains], [g[1] for g in grains], [g[2] for g in grains],
-            [best[g][0] for g in grains], [best[g][1] for g in grains],
-        ))
-        total = sum(v[1] for v in best.values())
+            rows.insert(0, pd.DataFrame(dict(zip(columns, state.get))))
+        # The newest load wins, then the larger headcount. A missing team, level or type equals
+        # another missing one.
+        best = pd.concat(rows).sort_values(["loaded_us", "headcount"]).drop_duplicates(grain, keep="last")
+        names = best[grain].astype(object)
+        names = names.where(names.notna(), None)
+        state.update((*[names[c].tolist() for c in grain], best["loaded_us"].tolist(), best["headcount"].tolist()))
+        total = int(best["headcount"].sum())
         yield pd.DataFrame({"department": [department], "date": [date], "headcount": [total]})
 
     return fold

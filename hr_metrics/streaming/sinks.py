@@ -1,9 +1,8 @@
-"""Idempotent foreachBatch sinks that upsert micro-batches into partitioned Parquet tables.
+"""Idempotent foreachBatch sinks that keep the newest row per key in Parquet tables.
 
-Each micro-batch is merged by key into the touched partitions only (see plans.upsert), staged
-under a folder named by the batch id. Spark replays a batch after a failure with the same id and
-the same rows, and the merge keeps the same winners, so a restart from the checkpoint leaves
-the same table.
+Spark replays a batch after a failure with the same id and the same rows. Both sinks name what they
+write by the batch id and keep the same winners, so a restart from the checkpoint leaves the same
+table.
 """
 
 from __future__ import annotations
@@ -12,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from hr_metrics.operators.store import PUT_COLUMNS
+from hr_metrics.operators.store import newest_per_key
 from hr_metrics.plans.upsert import upsert_partitions
 from hr_metrics.plans.workspace import join
 from hr_metrics.sources.tables import SCHEMAS
@@ -25,16 +24,13 @@ TOTALS = StructType(
         StructField("month", StringType()),
     ]
 )
-STORE = StructType(SCHEMAS["cache_puts"].fields + [StructField("bucket", LongType())])
-
-
 TOTALS_STORED = StructType(TOTALS.fields[:3] + [StructField("batch", LongType()), TOTALS.fields[3]])
 
 
 class HeadcountTotalsSink:
     """Upserts the absolute (department, date) totals a micro-batch emits into a totals table
-    partitioned by month. The newest batch wins per key; the table has one row per department
-    and date, so rewriting the touched months stays small."""
+    partitioned by month (see plans.upsert). The newest batch wins per key; the table has one row
+    per department and date, so rewriting the touched months stays small."""
 
     def __init__(self, spark: SparkSession, base_dir: str):
         self.spark = spark
@@ -59,18 +55,16 @@ class HeadcountTotalsSink:
 
 
 class LatestWriteSink:
-    """Keeps the current result store: the newest write per cache_key, in hash buckets."""
+    """Keeps the current result store: the newest write per cache_key. Each batch adds its own
+    newest writes, whatever the size of the store, and readers take the newest of all batches."""
 
-    def __init__(self, spark: SparkSession, base_dir: str, buckets: int = 16):
+    def __init__(self, spark: SparkSession, base_dir: str):
         self.spark = spark
-        self.buckets = buckets
         self.store = join(base_dir, "store")
-        self.state = join(base_dir, "state")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        updates = batch.withColumn("bucket", F.pmod(F.xxhash64("cache_key"), F.lit(self.buckets)))
-        upsert_partitions(self.spark, self.store, join(self.state, "staging", f"batch={batch_id}"), updates,
-                          STORE, ["cache_key", "bucket"], ["computed_at"], "bucket")
+        # A replayed batch has the same id and rows, so it writes its own folder anew.
+        newest_per_key(batch).write.mode("overwrite").parquet(join(self.store, f"batch={batch_id}"))
 
     def result(self) -> DataFrame:
-        return self.spark.read.schema(STORE).parquet(self.store).select(*PUT_COLUMNS)
+        return newest_per_key(self.spark.read.schema(SCHEMAS["cache_puts"]).parquet(self.store))
