@@ -95,10 +95,11 @@ def latest_date(df: DataFrame) -> Column:
     return df.select(F.max("date")).scalar()
 
 
-def headcount_by_level(df: DataFrame, department=None) -> DataFrame:
+def headcount_by_level(df: DataFrame, department=None, latest: DateLike = None) -> DataFrame:
     """Headcount per level on the table's latest date (taken before the department filter),
-    optionally for one department, with shares of the filtered total."""
-    rows = df.where(F.col("date") == latest_date(df))
+    optionally for one department, with shares of the filtered total. A caller that knows the
+    latest date already saves the scan for it."""
+    rows = df.where(F.col("date") == (latest_date(df) if latest is None else to_date_value(latest)))
     rows = where_all(rows, [match_any(F.col("department"), department)])
     grouped = rows.groupBy("level").agg(F.sum("headcount").alias("headcount"))
     return _shares(grouped).orderBy(F.col("level").asc_nulls_last())

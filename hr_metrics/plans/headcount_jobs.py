@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hr_metrics.operators import headcount as hc
 from hr_metrics.operators import workforce as wf
 from hr_metrics.plans.sql_helpers import CONFORMED_HEADCOUNT_CTE, pct_sql
-from hr_metrics.sources.tables import read_headcount_source, read_table
+from hr_metrics.sources.tables import latest_stored_date, read_headcount_source, read_table
 
 TREND_TYPES = ["full_time", "part_time"]
 SNAPSHOT_DATE = "2024-06-30"
@@ -55,7 +55,8 @@ SELECT department, headcount, {pct_sql("headcount", "sum(headcount) OVER ()")} A
 
 def run_headcount_by_level(spark: SparkSession, tables_dir: str, department=None) -> DataFrame:
     """Headcount per level on the table's latest date."""
-    return hc.headcount_by_level(_headcount(spark, tables_dir), department)
+    latest = latest_stored_date(spark, tables_dir, "headcount_daily")
+    return hc.headcount_by_level(_headcount(spark, tables_dir), department, latest)
 
 
 HEADCOUNT_BY_LEVEL_SQL = f"""

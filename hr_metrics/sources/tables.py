@@ -7,8 +7,11 @@ for later arithmetic; casts to the type that a column has already cost nothing.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -152,6 +155,25 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return conform(stored, name)
 
 
+def stored_maximum(spark: SparkSession, tables_dir: str, name: str, column: str) -> DataFrame:
+    """One row with the greatest value of a numeric or date column, taken from the statistics in the
+    files' footers, so no rows are read. Only Spark's newer Parquet reader does that; it is switched
+    on for this one query, in a session of its own, so its result can't be joined with others."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.sources.useV1SourceList", "")
+    session.conf.set("spark.sql.parquet.aggregatePushdown", "true")
+    return session.read.parquet(table_path(tables_dir, name)).agg(F.max(column).alias(column))
+
+
+def latest_stored_date(spark: SparkSession, tables_dir: str, name: str, column: str = "date") -> dt.date | None:
+    """The latest date of a table; None if it has none. Files written without statistics are
+    scanned."""
+    try:
+        return stored_maximum(spark, tables_dir, name, column).first()[0]
+    except (PySparkException, Py4JJavaError):
+        return read_table(spark, tables_dir, name).agg(F.max(column)).first()[0]
+
+
 def read_catalog_table(spark: SparkSession, qualified_name: str, name: str) -> DataFrame:
     """Read a mart registered in the session catalog (e.g. `hr.fct_headcount_daily`) and conform
     it to the declared schema of `name`."""

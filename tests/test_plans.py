@@ -57,3 +57,22 @@ def test_filters_and_columns_reach_the_scan(spark, sf001, full_plan_strings):
 def test_scorecard_reads_the_dates_of_its_month(spark, sf001, full_plan_strings):
     plan = _plan(wj.run_department_scorecard(spark, sf001))
     assert "GreaterThanOrEqual(date," in plan and "LessThanOrEqual(date," in plan
+
+
+def test_latest_date_comes_from_file_statistics(spark, sf001, full_plan_strings):
+    from pyspark.sql import functions as F
+
+    from hr_metrics.sources.tables import latest_stored_date, read_table, stored_maximum
+
+    assert "PushedAggregation: [MAX(date)]" in _plan(stored_maximum(spark, sf001, "headcount_daily", "date"))
+    latest = read_table(spark, sf001, "headcount_daily").agg(F.max("date")).first()[0]
+    assert latest_stored_date(spark, sf001, "headcount_daily") == latest
+    assert f"EqualTo(date,{latest})" in _plan(hj.run_headcount_by_level(spark, sf001))
+
+
+def test_latest_date_of_tables_without_any(spark, tmp_path):
+    from hr_metrics.sources.tables import SCHEMAS, latest_stored_date
+
+    for name, rows in (("empty", []), ("undated", [(None, "Data", None, None, None, 1, None)])):
+        spark.createDataFrame(rows, SCHEMAS["headcount_daily"]).coalesce(1).write.parquet(str(tmp_path / name / "headcount_daily.parquet"))
+        assert latest_stored_date(spark, str(tmp_path / name), "headcount_daily") is None
