@@ -155,9 +155,9 @@ def region_counts(texts: DataFrame) -> np.ndarray:
         bucket = np.flatnonzero(total)
         yield pd.DataFrame({"bucket": bucket, "n": total[bucket]})
 
-    found = texts.select("text").mapInPandas(count, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n")).toPandas()
+    found = texts.select("text").mapInPandas(count, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n")).toArrow()
     counts = np.zeros(1 << COUNT_BITS, np.int64)
-    counts[found["bucket"].to_numpy(np.int64)] = found["n"]
+    counts[found["bucket"].to_numpy()] = found["n"].to_numpy()
     return counts
 
 
