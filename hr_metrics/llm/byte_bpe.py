@@ -23,11 +23,35 @@ import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Letters and numbers of a later Unicode version than the one that the vocabulary's own library
+# follows, which takes them for symbols.
+LATER_LETTERS = (
+    "0558 058B-058C 088F 0C5C 0CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D 107BB-107BF 10940-10959 "
+    "10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DF1 16EA0-16EB8 16EBB-16ED3 16FF2-16FF3 187F8-187FF 18CD6-18CDA "
+    "18D09-18D20 18D80-18DF2 18E00-19191 191A0-191D2 1B123-1B128 1B168 1D6A6 1DF1F-1DF24 1DF2B-1DF81 1DF90-1DF96 "
+    "1DFCD-1DFFF 1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED 1E6F0-1E6F4 1E6FE-1E6FF 2B73A-2B73F 2B81E 2CEA2-2CEAD "
+    "323B0-33479 3D000-3FC3F")
+LATER_NUMBERS = "11DE0-11DE9 1246F 12475-1247F 12550-12686 16FF4-16FF6"
+
+
+def code_points(ranges: str) -> str:
+    """The inside of a character class that holds these ranges of code points."""
+    return "".join("-".join(chr(int(c, 16)) for c in part.split("-")) for part in ranges.split(" "))
+
+
+LATER = regex.compile(f"[{code_points(LATER_LETTERS)}{code_points(LATER_NUMBERS)}]")
 PRE_TOKEN = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 )
+# The same for texts with later letters or numbers; sets that exclude some of their members are slower.
+LETTER, NUMBER = (rf"[\p{{{kind}}}--[{code_points(later)}]]" for kind, later in (("L", LATER_LETTERS), ("N", LATER_NUMBERS)))
+CAREFUL_PRE_TOKEN = regex.compile(
+    rf"(?V1)'s|'t|'re|'ve|'m|'ll|'d| ?{LETTER}+| ?{NUMBER}+| ?[^\s{LETTER}{NUMBER}]+|\s+(?!\S)|\s+"
+)
 VOCABULARY_FILE = "byte_bpe_50k.json"
 CACHED_CHUNKS = 600_000
+# Texts are encoded together up to about this many characters, which bounds the memory of a task.
+TOGETHER_CHARS = 2_000_000
 NO_MERGE = np.iinfo(np.int64).max
 
 
@@ -44,6 +68,11 @@ def byte_symbols() -> list[str]:
     return [chr(b if b in visible else next(spare)) for b in range(256)]
 
 
+def pre_tokens(text: str) -> list[str]:
+    """The pieces of a text that are encoded on their own."""
+    return (CAREFUL_PRE_TOKEN if not text.isascii() and LATER.search(text) else PRE_TOKEN).findall(text)
+
+
 class ByteBpe:
     """Encodes texts with one vocabulary; remembers the ids of recent chunks."""
 
@@ -68,9 +97,9 @@ class ByteBpe:
         at = np.searchsorted(self.pair_keys, pair)
         return np.where(self.pair_keys[at] == pair, self.pair_ranks[at], NO_MERGE)
 
-    def merge(self, pre_tokens: list[str]) -> list[bytes]:
+    def merge(self, distinct: list[str]) -> list[bytes]:
         """The ids of each distinct pre-token as little-endian unsigned 32-bit integers."""
-        raw = [p.encode("utf-8") for p in pre_tokens]
+        raw = [p.encode("utf-8") for p in distinct]
         size = np.fromiter(map(len, raw), np.int64, len(raw))
         ids = self.byte_ids[np.frombuffer(b"".join(raw), np.uint8)]
         place = np.arange(len(ids))  # where a symbol began, to put finished ones back in order
@@ -124,19 +153,19 @@ class ByteBpe:
         text = "".join(chunks)
         if any(s in text for s in self.special):
             return self.encode_texts(chunks)
-        pre_tokens = PRE_TOKEN.findall(text)
-        ends = np.cumsum(np.fromiter(map(len, pre_tokens), np.int64, len(pre_tokens)))
+        cut = pre_tokens(text)
+        ends = np.cumsum(np.fromiter(map(len, cut), np.int64, len(cut)))
         stops = np.searchsorted(ends, np.cumsum(np.fromiter(map(len, chunks), np.int64, len(chunks)))) + 1
         stops = stops.tolist()
-        distinct = list(set(pre_tokens))
+        distinct = list(set(cut))
         ids = dict(zip(distinct, self.merge(distinct)))
-        parts = [ids[p] for p in pre_tokens]
+        parts = [ids[p] for p in cut]
         return [parts[a] if b - a == 1 else b"".join(parts[a:b]) for a, b in zip([0, *stops], stops)]
 
     def encode_texts(self, texts: list[str]) -> list[bytes]:
         """Ids of whole texts; special strings in them become their own ids."""
         parts = [self.special_split.split(t) if any(s in t for s in self.special) else [t] for t in texts]
-        cut = [[p for i, s in enumerate(ps) for p in ([s] if i % 2 else PRE_TOKEN.findall(s))] for ps in parts]
+        cut = [[p for i, s in enumerate(ps) for p in ([s] if i % 2 else pre_tokens(s))] for ps in parts]
         distinct = list({p for ps in cut for p in ps}.difference(self.special))
         ids = dict(zip(distinct, self.merge(distinct)))
         ids.update((s, i.to_bytes(4, "little")) for s, i in self.special.items())
@@ -144,6 +173,17 @@ class ByteBpe:
 
     def encode_batch(self, texts: list[str]) -> Iterator[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers, without added tokens."""
+        first = 0
+        while first < len(texts):
+            last, size = first + 1, len(texts[first])
+            while last < len(texts) and size + len(texts[last]) <= TOGETHER_CHARS:
+                size += len(texts[last])
+                last += 1
+            yield from self.encode_together(texts[first:last])
+            first = last
+
+    def encode_together(self, texts: list[str]) -> Iterator[bytes]:
+        """`encode_batch` for texts that fit into memory together."""
         if len(self.chunks) > CACHED_CHUNKS:
             self.chunks.clear()
         known = self.chunks
