@@ -25,7 +25,7 @@ from hr_metrics.plans.workspace import join
 
 WINDOW_WORDS = 13
 PHRASE_WORDS = 5
-# Windows of a phrase that occurs more often are compared one by one, which Spark can spread.
+# Windows of a phrase that is chosen at more places are compared one by one, which Spark can spread.
 FREQUENT_PHRASE = 20_000
 # Stretches that one automaton is compiled from, unless a single phrase has more. An automaton of
 # this size stays in a core's cache, which makes it more than twice as fast as one ten times larger.
@@ -51,17 +51,21 @@ def window_phrases(hashes: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, n
 
 
 def phrases(text: Column) -> Column:
-    """array of the hashes of the phrases that a text's windows choose, each once."""
+    """array of struct(phrase, places): the hashes of the phrases that a text's windows choose, and
+    at how many places each is chosen."""
 
-    @F.pandas_udf("array<long>")
+    @F.pandas_udf("array<struct<phrase:long,places:long>>")
     def chosen(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in batches:
             out = []
             for _, n, hashes, owner in grouped_words(texts.tolist()):
                 _, phrase, at = window_phrases(hashes, owner)
-                of = owner[at]
-                cuts = np.searchsorted(of, np.arange(1, n))
-                out += [np.unique(p).view(np.int64) for p in np.split(phrase, cuts)]
+                # Neighbouring windows that choose one place make up one stretch.
+                first = np.append(True, at[1:] != at[:-1])[:len(at)]
+                phrase, of = phrase[first], owner[at[first]]
+                for chosen_ in np.split(phrase, np.searchsorted(of, np.arange(1, n))):
+                    names, places = np.unique(chosen_, return_counts=True)
+                    out.append([{"phrase": p, "places": k} for p, k in zip(names.view(np.int64).tolist(), places.tolist())])
             yield pd.Series(out, dtype=object)
 
     return chosen(text)
@@ -184,9 +188,9 @@ def remove_repeated_passages(docs: DataFrame, work_dir: str, id_col: str = "doc_
     firsts = digests.groupBy("digest").agg(F.min("doc_id").alias("first_id"))
     copies = digests.join(firsts, "digest").where("doc_id > first_id").select(F.col("doc_id").alias("copy_id")).distinct()
 
-    held = chosen.select("doc_id", F.explode("phrases").alias("phrase"))
-    shared = held.groupBy("phrase").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    frequent = F.when(F.col("n") > FREQUENT_PHRASE, F.col("phrase"))
+    held = chosen.select("doc_id", F.inline("phrases"))
+    shared = held.groupBy("phrase").agg(F.count(F.lit(1)).alias("texts"), F.sum("places").alias("all_places")).where("texts > 1")
+    frequent = F.when(F.col("all_places") > FREQUENT_PHRASE, F.col("phrase"))
     of_doc = held.join(shared, "phrase").groupBy("doc_id").agg(
         F.collect_set("phrase").alias("shared"), F.collect_set(frequent).alias("frequent"))
     path = join(work_dir, "stretches")
