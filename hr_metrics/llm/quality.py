@@ -21,8 +21,10 @@ REPEAT_WINDOW = 5
 LEAST_WORDS = 10
 MOST_REPEATED_PERCENT = 20
 BUCKETS = 10_000
-# Trusted documents that the target is counted on, at most; chosen by the hash of their id.
+# Trusted documents that the target is counted on, at most, and labelled ones of each kind that
+# toxic words are learned from; chosen by the hash of their id.
 MOST_TRUSTED = 50_000
+MOST_LABELLED = 10_000
 # Log ratios are added up as integers of this unit, so that the order of adding changes nothing.
 RATIO_UNIT = 1e-6
 PRIOR_FEATURES = 200_000.0
@@ -30,10 +32,10 @@ PRIOR_FEATURES = 200_000.0
 LEAST_SCORE = -0.08
 
 
-# A word marks toxic texts if its share of them is this many times its share of the others, and if
-# the log-likelihood ratio of the two shares rules out chance, also among millions of words.
+# A word marks toxic texts if its share of their words is this many times its share of the others',
+# and if the log-likelihood ratio of the two shares rules out chance, also among millions of words.
 TOXIC_TIMES = 10.0
-TOXIC_EVIDENCE = 30.0
+TOXIC_EVIDENCE = 40.0
 
 
 def _let(value: Column, use) -> Column:
@@ -105,17 +107,24 @@ def features(docs: DataFrame, *keep: str) -> DataFrame:
     )
 
 
+def chosen_ids(ids: DataFrame, most: int) -> DataFrame:
+    """At most so many of the distinct ids in the column `doc_id`, as `chosen_id`. They are small enough
+    for every task to hold, so no text is moved to find the documents."""
+    distinct = ids.select(F.col("doc_id").alias("chosen_id")).where("chosen_id is not null").distinct()
+    return distinct.orderBy(F.xxhash64("chosen_id"), "chosen_id").limit(most)
+
+
 def bucket_ratios(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     """Log ratio of trusted to whole corpus per bucket, in RATIO_UNIT: at most 2 * BUCKETS rows of
-    bucket and ratio. The trusted counts start from PRIOR_FEATURES features spread as in the
-    corpus, so a bucket that few trusted documents could have shown says little. `trusted` holds
-    doc_id."""
-    chosen = (
-        trusted.select(F.col("doc_id").alias("trusted_id")).where("trusted_id is not null").distinct()
-        .orderBy(F.xxhash64("trusted_id"), "trusted_id").limit(MOST_TRUSTED)
-    )
-    marked = docs.join(F.broadcast(chosen), F.col("doc_id") == F.col("trusted_id"), "left").select(
-        "text", F.col("trusted_id").isNotNull().cast("long").alias("target"))
+    bucket and ratio; all ratios are 0 without trusted documents. `trusted` holds doc_id.
+
+    The trusted counts start from PRIOR_FEATURES features spread as in the corpus, so a bucket that
+    few trusted documents could have shown says little. With few trusted documents all ratios
+    are near 0 and nearly everything passes, as their counts are then too uncertain to reject by.
+    """
+    chosen = F.broadcast(chosen_ids(trusted, MOST_TRUSTED))
+    marked = docs.join(chosen, F.col("doc_id") == F.col("chosen_id"), "left").select(
+        "text", F.col("chosen_id").isNotNull().cast("long").alias("target"))
     counts = features(marked, "target").groupBy("bucket").agg(
         F.count(F.lit(1)).alias("raw"), F.sum("target").alias("target"))
     # A group over all buckets, of which there are 2 * BUCKETS at most.
@@ -131,12 +140,23 @@ def plain_words(text: Column) -> Column:
 
 
 def toxic_words(docs: DataFrame, toxicity: DataFrame) -> DataFrame:
-    """The column `word`: words that mark toxic texts. `toxicity` holds doc_id and toxic (0 or 1)."""
-    known = toxicity.where("toxic is not null").groupBy(F.col("doc_id").alias("known_id")).agg(F.max("toxic").alias("toxic"))
-    labelled = docs.join(known, F.col("doc_id") == F.col("known_id")).select("text", F.col("toxic").cast("double").alias("toxic"))
-    total = labelled.agg(F.sum("toxic").alias("all_bad"), F.sum(1 - F.col("toxic")).alias("all_good"))
-    counts = labelled.select("toxic", F.explode(F.array_distinct(plain_words(F.col("text")))).alias("word")).where("word <> ''").groupBy("word").agg(
-        F.sum("toxic").alias("bad"), F.sum(1 - F.col("toxic")).alias("good")).where("bad > 1")
+    """The column `word`: words that mark toxic texts. `toxicity` holds doc_id and toxic (0 or 1);
+    an id with both labels is toxic."""
+    labels = toxicity.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    of_kind = [chosen_ids(labels.where(F.col("toxic") == kind), MOST_LABELLED).withColumn("toxic", F.lit(float(kind))) for kind in (0, 1)]
+    known = F.broadcast(of_kind[0].unionByName(of_kind[1]))
+    labelled = docs.join(known, F.col("doc_id") == F.col("chosen_id")).select("text", "toxic")
+    # A word between the same two others counts once, so a passage with many copies is one piece of
+    # evidence against its words, not many.
+    placed = F.transform("w", lambda word, i: F.struct(
+        word.alias("word"), F.xxhash64(F.get("w", i - 1), F.get("w", i + 1)).alias("place")))
+    places = (
+        labelled.select("toxic", F.filter(plain_words(F.col("text")), lambda word: word != "").alias("w")).select("toxic", F.inline(placed))
+        .groupBy("word", "place").agg(F.max("toxic").alias("bad"), F.max(1 - F.col("toxic")).alias("good"))
+    )
+    every = places.groupBy("word").agg(F.sum("bad").alias("bad"), F.sum("good").alias("good"))
+    total = every.agg(F.sum("bad").alias("all_bad"), F.sum("good").alias("all_good"))
+    counts = every.where("bad > 1")
     bad, good, all_bad, all_good = map(F.col, ("bad", "good", "all_bad", "all_good"))
     share = (bad + good) / (all_bad + all_good)
 
