@@ -13,26 +13,43 @@ from hr_metrics.llm import byte_bpe, exact_copies, jobs, near_copies, packing, q
 from hr_metrics.plans.workspace import join, new_run_dir
 
 
-def _only(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """The documents whose verdict is `kept`, one row per id; rows without an id go."""
-    kept = verdicts.where("kept").select(F.col("doc_id").alias("kept_id"))
-    return docs.join(kept, F.col("doc_id") == F.col("kept_id"), "left_semi").dropDuplicates(["doc_id"])
+def _rows(spark: SparkSession, docs: DataFrame, stage: str) -> DataFrame:
+    """The documents, each as one column `document` beside a row_id of its own. Verdicts refer to it,
+    so documents whose doc_id is missing or repeated are judged by their own text. Written once, as
+    a later read may not number the rows in the same way."""
+    path = join(new_run_dir(spark, stage), "rows")
+    docs.select(F.monotonically_increasing_id().alias("row_id"), F.struct(*docs.columns).alias("document")).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def _texts(rows: DataFrame) -> DataFrame:
+    return rows.select(F.col("row_id").alias("doc_id"), "document.text")
+
+
+def _kept(rows: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """The documents whose verdict is `kept`, with their own columns."""
+    kept = verdicts.where("kept").select(F.col("doc_id").alias("row_id"))
+    return rows.join(kept, "row_id", "left_semi").select("document.*")
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that pass the quality rules."""
-    labels = jobs.table(spark, tables_dir, "labels")
-    return _only(docs, quality.judge_documents(docs, jobs.trusted_documents(labels), toxicity=labels))
+    rows = _rows(spark, docs, "quality_rules")
+    labels = rows.select("row_id", "document.doc_id").join(jobs.table(spark, tables_dir, "labels"), "doc_id").drop("doc_id")
+    labels = labels.withColumnRenamed("row_id", "doc_id")
+    return _kept(rows, quality.judge_documents(_texts(rows), jobs.trusted_documents(labels), toxicity=labels))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document of each text."""
-    return _only(docs, exact_copies.exact_copies(docs, new_run_dir(spark, "exact_copies")))
+    rows = _rows(spark, docs, "exact_copies")
+    return _kept(rows, exact_copies.exact_copies(_texts(rows), new_run_dir(spark, "exact_copies")))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document of each class of near copies."""
-    return _only(docs, near_copies.near_copies(docs, new_run_dir(spark, "near_copies")))
+    rows = _rows(spark, docs, "near_copies")
+    return _kept(rows, near_copies.near_copies(_texts(rows), new_run_dir(spark, "near_copies")))
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
