@@ -3,7 +3,8 @@
 Each text is cut into blocks of a fixed number of bytes. The distinct blocks are sorted and get
 integer names, so two blocks share a name exactly when their bytes are equal. Then adjacent names
 are paired and the distinct pairs named in the same way, until one name is left for each text.
-No text is compared by a hash: a digest only brings a block together with its name.
+A block's SHA-256 digest stands for it when it is brought together with its name; names of texts are
+compared as they are.
 """
 
 from __future__ import annotations

@@ -24,7 +24,7 @@ BUCKETS = 10_000
 # Trusted documents that the target is counted on, at most, and labelled ones of each kind that
 # toxic words are learned from; chosen by the hash of their id.
 MOST_TRUSTED = 50_000
-MOST_LABELLED = 10_000
+MOST_LABELLED = 5_000
 # Log ratios are added up as integers of this unit, so that the order of adding changes nothing.
 RATIO_UNIT = 1e-6
 PRIOR_FEATURES = 200_000.0

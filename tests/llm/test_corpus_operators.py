@@ -149,7 +149,6 @@ def test_near_copies_find_all_similar_texts(spark, docs, nothing):
     assert near_copies.near_copies(nothing, new_run_dir(spark, "test")).count() == 0
 
 
-@needs_tokenizers
 def test_near_copies_find_a_pair_in_a_large_family(spark, nothing):
     # Texts made up for the test: all share a passage of 100 runs of words. Only two of them have
     # so few words of their own that they are alike.
@@ -161,6 +160,7 @@ def test_near_copies_find_a_pair_in_a_large_family(spark, nothing):
     assert class_of == {i: 1777 if i in pair else i for i in range(4000)}
 
 
+@needs_tokenizers
 def test_packing_places_every_token_once(spark, docs, nothing):
     import tokenizers
 
