@@ -13,13 +13,15 @@ from hr_metrics.llm import byte_bpe, exact_copies, jobs, near_copies, packing, q
 from hr_metrics.plans.workspace import join, new_run_dir
 
 
-def _rows(spark: SparkSession, docs: DataFrame, stage: str) -> DataFrame:
-    """The documents, each as one column `document` beside a row_id of its own. Verdicts refer to it,
-    so documents whose doc_id is missing or repeated are judged by their own text. Written once, as
-    a later read may not number the rows in the same way."""
-    path = join(new_run_dir(spark, stage), "rows")
-    docs.select(F.monotonically_increasing_id().alias("row_id"), F.struct(*docs.columns).alias("document")).write.parquet(path)
-    return spark.read.parquet(path)
+def _rows(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """The documents, each as one column `document` beside a row_id of its own: the number of its file
+    and its place in it, so every read gives the same. Verdicts refer to it, so documents whose doc_id
+    is missing or repeated are judged by their own text. `docs` must be read from Parquet files."""
+    path = F.col("_metadata.file_path")
+    names = sorted(r[0] for r in docs.select(path.alias("path")).distinct().collect())  # a row per file
+    files = F.broadcast(spark.createDataFrame(list(enumerate(names)), "file long, path string"))
+    placed = docs.select(path.alias("path"), F.col("_metadata.row_index").alias("place"), F.struct(*docs.columns).alias("document"))
+    return placed.join(files, "path").select((F.shiftleft("file", 40) + F.col("place")).alias("row_id"), "document")
 
 
 def _texts(rows: DataFrame) -> DataFrame:
@@ -34,7 +36,7 @@ def _kept(rows: DataFrame, verdicts: DataFrame) -> DataFrame:
 
 def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that pass the quality rules."""
-    rows = _rows(spark, docs, "quality_rules")
+    rows = _rows(spark, docs)
     labels = rows.select("row_id", "document.doc_id").join(jobs.table(spark, tables_dir, "labels"), "doc_id").drop("doc_id")
     labels = labels.withColumnRenamed("row_id", "doc_id")
     return _kept(rows, quality.judge_documents(_texts(rows), jobs.trusted_documents(labels), toxicity=labels))
@@ -42,13 +44,13 @@ def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFram
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document of each text."""
-    rows = _rows(spark, docs, "exact_copies")
+    rows = _rows(spark, docs)
     return _kept(rows, exact_copies.exact_copies(_texts(rows), new_run_dir(spark, "exact_copies")))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document of each class of near copies."""
-    rows = _rows(spark, docs, "near_copies")
+    rows = _rows(spark, docs)
     return _kept(rows, near_copies.near_copies(_texts(rows), new_run_dir(spark, "near_copies")))
 
 
