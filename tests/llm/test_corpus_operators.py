@@ -285,13 +285,16 @@ def test_surrogates_for_names_of_any_case_and_script(text, names):
     assert all(word in out for word in ("WAS", "HERE", "met", "knows", "昨天", "来了", "Dr", "Prof") if word in text)
 
 
-def test_class_model(spark, docs, nothing):
-    """The word scores equal brute force; on held-out texts of a grammar the classes do better."""
+@pytest.mark.parametrize("held_words", [class_model.HELD_WORDS, 90, 0])
+def test_class_model(spark, docs, nothing, held_words):
+    """The word scores equal brute force, however many words the tasks hold; on held-out texts of a
+    grammar the classes do better."""
     rng = random.Random(3)
     nouns, verbs = [f"noun{i}" for i in range(60)], [f"verb{i}" for i in range(60)]
     texts = TEXTS + [" ".join(w for _ in range(12) for w in (rng.choice(nouns), rng.choice(verbs))) for _ in range(150)]
     held_out = F.col("doc_id") % 3 == 0
-    rows = class_model.class_model_scores(frame(spark, texts), ~held_out, new_run_dir(spark, "test")).collect()
+    rows = class_model.class_model_scores(
+        frame(spark, texts), ~held_out, new_run_dir(spark, "test"), held_words=held_words).collect()
     assert len(rows) == len(texts)
     tokens = [[*WORD.findall((t or "").translate(LOWER)), None] for t in texts]
     counts = Counter(w for i, found in enumerate(tokens) if i % 3 for w in found)
@@ -302,7 +305,25 @@ def test_class_model(spark, docs, nothing):
         assert (row.n_tokens, row.n_known, row.train_tokens) == (len(found), sum(w in counts for w in found), total)
         assert row.base_score == pytest.approx(base)
     unseen = [r for r in rows if r.doc_id % 3 == 0 and r.doc_id >= len(TEXTS)]
-    assert sum(r.score for r in unseen) > sum(r.base_score for r in unseen)
+    if held_words:
+        assert sum(r.score for r in unseen) > sum(r.base_score for r in unseen)
     assert class_model.class_model_scores(nothing, ~held_out, new_run_dir(spark, "test")).count() == 0
     untrained = class_model.class_model_scores(docs, F.lit(False), new_run_dir(spark, "test")).collect()
     assert len(untrained) == len(TEXTS) and all(math.isfinite(r.score) for r in untrained)
+
+
+def test_every_word_takes_the_class_of_its_neighbours(spark):
+    """Words too rare to be held share a class with the frequent ones that stand in the same places."""
+    rng = random.Random(5)
+    first, second = [f"a{i}" for i in range(20)], [f"b{i}" for i in range(20)]
+    pairs = [(rng.choice(first), rng.choice(second)) for _ in range(4000)]
+    texts = [" ".join(w for p in pairs[i:i + 20] for w in p) for i in range(0, 4000, 20)]
+    texts += [f"a1 b2 rare{i} b3 a4 b5" for i in range(30)]
+    held = first + second
+    rows = spark.createDataFrame([(t,) for t in texts], "text string").select(
+        class_model.numbered_words(F.col("text"), held).alias("w")).select("w.*")
+    of = class_model.held_classes(rows)
+    table = class_model.pair_counts(rows.select("ids"), "<u2", of, class_model.CLASSES)
+    placed = class_model.likeliest_classes(class_model.rare_neighbours(rows, of), table).collect()
+    assert sorted(r["word"] for r in placed) == sorted(f"rare{i}" for i in range(30)) and all(r["n"] == 1 for r in placed)
+    assert not {r["class"] for r in placed} & set(of[21:41].tolist())
