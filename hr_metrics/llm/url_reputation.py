@@ -2,8 +2,9 @@
 
 Labelled pages give each host a count of good and bad outcomes. A host with few labels says
 little, so its rate is shrunk towards that of its registered domain, the domain's towards that of
-its suffix, and the suffix's towards all labelled pages: at each level the parent's mean, worth
-a fixed number of pages, is the beta prior of the child's binomial outcomes. A page is blocked
+its suffix, and the suffix's towards all labelled pages: at each level the parent's mean is the
+beta prior of the child's binomial outcomes. How many pages that prior is worth is learned from the
+labels: many where the children of a level resemble their parents, few where they differ. A page is blocked
 when even the lower posterior bound of its host's bad rate is above the tolerated rate.
 """
 
@@ -28,7 +29,9 @@ LONG_SUFFIXES = [f"{second}.{country}" for country, seconds in {
     "br": "com edu gov net org", "ar": "com edu gob net org", "mx": "com edu gob net org", "tr": "com edu gov net org",
     "il": "ac co gov net org", "id": "ac co go or web", "th": "ac co go in or", "ua": "com edu gov net org", "pl": "com edu gov net org",
 }.items() for second in seconds.split()]
+# What a prior is worth where no name of a level has two labelled pages, and the range of learned values.
 PRIOR_PAGES = 10.0
+LEAST_PRIOR, MOST_PRIOR = 1.0, 10_000.0
 TOLERATED_BAD_RATE = 0.5
 BOUND_DEVIATIONS = 1.645
 
@@ -73,7 +76,22 @@ def longest_rule(host: Column, path: Column, rules: list[tuple[str, str, str]])
     return found
 
 
-def host_reputation(outcomes: DataFrame, prior_pages: float = PRIOR_PAGES) -> tuple[DataFrame, float]:
+def prior_strength(children: DataFrame) -> DataFrame:
+    """One row, prior_pages: the pages that the beta prior of a level is worth, by the method of
+    moments. `children` holds bad, pages and prior, the expected bad rate.
+
+    The squared distance of bad from its expectation is pages * prior * (1 - prior), times
+    1 + (pages - 1) * likeness, where likeness = 1 / (prior_pages + 1) is that of two pages of one name.
+    """
+    spread = F.col("prior") * (1 - F.col("prior"))
+    excess = F.sum(F.pow(F.col("bad") - F.col("pages") * F.col("prior"), 2) - F.col("pages") * spread)
+    pairs = F.sum(F.col("pages") * (F.col("pages") - 1) * spread)
+    likeness = F.greatest(excess / F.when(pairs > 0, pairs), F.lit(1 / (MOST_PRIOR + 1)))
+    learned = F.when(pairs > 0, F.greatest(1 / likeness - 1, F.lit(LEAST_PRIOR)))
+    return children.agg(F.coalesce(learned, F.lit(PRIOR_PAGES)).alias("prior_pages"))
+
+
+def host_reputation(outcomes: DataFrame) -> tuple[DataFrame, float]:
     """Posterior bad rates from labelled pages (host, bad 0/1; rows with a null label are
     ignored), and the rate of all of them together.
 
@@ -90,9 +108,10 @@ def host_reputation(outcomes: DataFrame, prior_pages: float = PRIOR_PAGES) -> tu
             "level", F.lit(name))
 
     def shrink(children: DataFrame, prior: Column) -> DataFrame:
-        weight = F.col("pages") + F.lit(prior_pages)
-        return children.select(
-            "level", "name", ((F.col("bad") + prior_pages * prior) / weight).alias("bad_rate"), weight.alias("weight"))
+        children = children.withColumn("prior", prior)
+        weight = F.col("pages") + F.col("prior_pages")
+        return children.crossJoin(F.broadcast(prior_strength(children))).select(
+            "level", "name", ((F.col("bad") + F.col("prior_pages") * F.col("prior")) / weight).alias("bad_rate"), weight.alias("weight"))
 
     def under(children: DataFrame, parents: DataFrame, parent: Column) -> DataFrame:
         prior = parents.select(F.col("name").alias("parent"), F.col("bad_rate").alias("prior"))
@@ -105,14 +124,14 @@ def host_reputation(outcomes: DataFrame, prior_pages: float = PRIOR_PAGES) -> tu
 
 
 def judge_pages(pages: DataFrame, outcomes: DataFrame, rules: list[tuple[str, str, str]] | None = None,
-                tolerated: float = TOLERATED_BAD_RATE, prior_pages: float = PRIOR_PAGES) -> DataFrame:
+                tolerated: float = TOLERATED_BAD_RATE) -> DataFrame:
     """One row per row of `pages`: page_id, host, path, rule, verdict and bad_rate_bound.
 
     The longest fitting rule decides; where none fits, the posterior of the closest level with
     labelled pages does. A null url, or one without ://, has an empty host and path. A host of an
     unseen suffix is judged by all labelled pages together; with none at all it is allowed.
     """
-    known, overall = host_reputation(outcomes, prior_pages)
+    known, overall = host_reputation(outcomes)
     parts = pages.select("page_id", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"))
 
     def of(level: str) -> DataFrame:
@@ -121,7 +140,7 @@ def judge_pages(pages: DataFrame, outcomes: DataFrame, rules: list[tuple[str, st
 
     # Distinct hosts are judged first; pages then look their host up.
     hosts = parts.select(F.col("host").alias("judged")).distinct()
-    nearest = F.coalesce("host", "domain", "suffix", F.struct(F.lit(overall).alias("bad_rate"), F.lit(prior_pages).alias("weight")))
+    nearest = F.coalesce("host", "domain", "suffix", F.struct(F.lit(overall).alias("bad_rate"), F.lit(PRIOR_PAGES).alias("weight")))
     rate, weight = F.col("nearest.bad_rate"), F.col("nearest.weight")
     bounds = (
         hosts.join(of("host"), F.col("host_name") == F.col("judged"), "left")
