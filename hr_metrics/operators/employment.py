@@ -19,6 +19,8 @@ PLACE = ["department", "level", "employment_type"]
 MOVEMENTS = ["hires", "moves_in", "moves_out", "exits"]
 # Person-days over the days of a month, for months of any length, are whole numbers of this part.
 DAY_PARTS = math.lcm(28, 29, 30, 31)
+# Tenure bands by the years after which each one starts.
+TENURE_BANDS = {0: "<1y", 1: "1-3y", 3: "3-5y", 5: "5y+"}
 
 
 def standings(events: DataFrame) -> DataFrame:
@@ -35,6 +37,26 @@ def standings(events: DataFrame) -> DataFrame:
         "employee_id", F.col("effective_date").alias("date"), "now", "before", "termination_type")
 
 
+def tenured_standings(events: DataFrame) -> DataFrame:
+    """The same with tenure_band in `now` and `before`, and a row more for each date on which a
+    person enters a band; `until` is the person's next date. Tenure runs from the first day of an
+    unbroken run of employed days."""
+    order = Window.partitionBy("employee_id").orderBy("date")
+    started = F.when(F.col("now").isNotNull() & F.col("before").isNull(), F.col("date"))
+    spans = standings(events).select(
+        "employee_id", "date", "now", "termination_type", F.last(started, ignorenulls=True).over(order).alias("start"),
+        F.lead("date").over(order).alias("end"))
+    entered = F.array(*[F.add_months("start", 12 * years) for years in TENURE_BANDS])
+    within = F.filter(entered, lambda d: (d > F.col("date")) & (F.col("end").isNull() | (d < F.col("end"))))
+    dates = F.when(F.col("now").isNull(), F.array("date")).otherwise(F.concat(F.array("date"), within))
+    band = F.lit(None).cast("string")
+    for years, name in TENURE_BANDS.items():
+        band = F.when(F.col("day") >= F.add_months("start", 12 * years), name).otherwise(band)
+    place = F.when(F.col("now").isNotNull(), F.struct(*[F.col(f"now.{c}").alias(c) for c in PLACE], band.alias("tenure_band")))
+    steps = spans.withColumn("day", F.explode(dates)).select("employee_id", F.col("day").alias("date"), place.alias("now"), "termination_type")
+    return steps.withColumns({"before": F.lag("now").over(order), "until": F.lead("date").over(order)})
+
+
 def headcount_by_day(events: DataFrame, first_date: DateLike, last_date: DateLike) -> DataFrame:
     """Persons employed per date, department, level and employment type, for groups with anyone."""
     first, last = to_date_value(first_date), to_date_value(last_date)
@@ -57,36 +79,36 @@ def _month_days(month: Column) -> Column:
     return F.day(F.last_day(month))
 
 
-def department_months(events: DataFrame, first_month: str, last_month: str) -> DataFrame:
-    """Per month (its first day) and department: persons at its opening and closing, hires, moves
-    in and out, exits in all and by type, and person-days employed. Months in which a department
-    has nobody and nothing happens may appear with zeros."""
+def group_months(steps: DataFrame, first_month: str, last_month: str, by: list[str]) -> DataFrame:
+    """Per month (its first day) and group, the values of `by` in the standings `steps`: persons at
+    its opening and closing, hires, moves in and out, exits in all and by type, and person-days
+    employed. Months in which a group has nobody and nothing happens may appear with zeros."""
     first, last = to_date_value(f"{first_month}-01"), to_date_value(f"{last_month}-01")
-    now, before = F.col("now.department"), F.col("before.department")
+    now, before = (F.struct(*[F.col(f"{side}.{c}").alias(c) for c in by]) for side in ("now", "before"))
     here, was = F.col("now").isNotNull(), F.col("before").isNotNull()
     left = was & ~here
 
-    def change(department: Column, step: int, **happened: Column) -> Column:
+    def change(group: Column, step: int, **happened: Column) -> Column:
         counts = [F.coalesce(happened.get(c, F.lit(False)), F.lit(False)).cast("int").alias(c)
                   for c in (*MOVEMENTS, "voluntary", "involuntary")]
-        return F.struct(department.alias("department"), F.lit(step).alias("step"), *counts)
+        return F.struct(*[group[c].alias(c) for c in by], F.lit(step).alias("step"), *counts)
 
     into = change(now, 1, hires=~was, moves_in=was)
     out_of = change(before, -1, moves_out=here, exits=left, voluntary=left & (F.col("termination_type") == "voluntary"),
                     involuntary=left & (F.col("termination_type") == "involuntary"))
     stays = here & was & now.eqNullSafe(before)
     changes = (
-        standings(events).where((F.col("date") <= F.last_day(last)) & ~stays)
+        steps.where((F.col("date") <= F.last_day(last)) & ~stays)
         .select("date", F.inline(F.filter(F.array(F.when(here, into), F.when(was, out_of)), lambda c: c.isNotNull())))
     )
     # All that happened before the first month only sets its opening.
     month = F.greatest(F.trunc("date", "MM"), F.add_months(first, -1)).alias("changed")
     rest_of_month = F.datediff(F.last_day("date"), "date") + 1
     counts = [*MOVEMENTS, "voluntary", "involuntary"]
-    by_month = changes.groupBy("department", month).agg(
+    by_month = changes.groupBy(*by, month).agg(
         F.sum("step").alias("step"), F.sum(F.col("step") * rest_of_month).alias("person_days"),
         *[F.sum(c).alias(c) for c in counts])
-    order = Window.partitionBy("department").orderBy("changed")
+    order = Window.partitionBy(*by).orderBy("changed")
     runs = by_month.withColumn("closing", F.sum("step").over(order)).withColumn(
         "until", F.coalesce(F.add_months(F.lead("changed").over(order), -1), last))
     months = runs.withColumn("month", F.explode(F.sequence("changed", "until", F.expr("interval 1 month"))))
@@ -97,38 +119,69 @@ def department_months(events: DataFrame, first_month: str, last_month: str) -> D
 
     opening = F.col("closing") - then("step")
     return months.where(F.col("month") >= first).select(
-        "month", "department", opening.alias("opening"), *[then(c).alias(c) for c in counts], "closing",
+        "month", *by, opening.alias("opening"), *[then(c).alias(c) for c in counts], "closing",
         (opening * _month_days(F.col("month")) + then("person_days")).alias("person_days"))
 
 
 def headcount_movements(events: DataFrame, first_month: str, last_month: str) -> DataFrame:
     """How each department got from its opening to its closing headcount in each month."""
     counts = ["opening", *MOVEMENTS, "closing"]
-    rows = department_months(events, first_month, last_month).where(F.greatest(*counts) > 0)
+    rows = group_months(standings(events), first_month, last_month, ["department"]).where(F.greatest(*counts) > 0)
     return rows.select(F.date_format("month", "yyyy-MM").alias("year_month"), "department", *counts)
 
 
-def attrition_by_month(events: DataFrame, first_month: str, last_month: str) -> DataFrame:
-    """Terminations and attrition rates per month and department.
+def attrition_by_month(events: DataFrame, first_month: str, last_month: str, by_tenure: bool = False) -> DataFrame:
+    """Terminations and attrition rates per month and department, or department and tenure band.
 
     A rate is the terminations as a percentage of the mean number employed over the month's days;
-    the rolling one takes the department's rows of the last 12 months. Rates are exact until they
-    are rounded, half up to two decimals, and null where nobody was employed.
+    the rolling one takes the group's rows of the last 12 months. Rates are exact until they are
+    rounded, half up to two decimals, and null where nobody was employed.
     """
-    rows = department_months(events, first_month, last_month).where("person_days > 0 or exits > 0")
+    by = ["department", "tenure_band"] if by_tenure else ["department"]
+    steps = tenured_standings(events) if by_tenure else standings(events)
+    rows = group_months(steps, first_month, last_month, by).where("person_days > 0 or exits > 0")
     month, total = F.col("month"), F.col("exits")
     days = _month_days(month)
-    year = Window.partitionBy("department").orderBy(F.year(month) * 12 + F.month(month)).rangeBetween(-11, 0)
+    year = Window.partitionBy(*by).orderBy(F.year(month) * 12 + F.month(month)).rangeBetween(-11, 0)
     parts = F.sum(F.col("person_days") * (F.lit(DAY_PARTS) / days).cast("bigint")).over(year)
     rolling = F.sum(total).over(year) * F.count(F.lit(1)).over(year) * DAY_PARTS
     return rows.select(
-        F.date_format(month, "yyyy-MM").alias("year_month"), "department",
+        F.date_format(month, "yyyy-MM").alias("year_month"), *by,
         F.col("voluntary").alias("voluntary_terminations"), F.col("involuntary").alias("involuntary_terminations"),
         total.alias("total_terminations"),
         half_up_ratio(total * days * 100, F.col("person_days"), 2).cast("decimal(38,6)").alias("attrition_rate_pct"),
         half_up_ratio(rolling * 100, parts, 2).cast("decimal(38,6)").alias("rolling_12m_attrition_rate_pct"))
 
 
+def attrition_mix_adjusted(events: DataFrame, first_date: DateLike, last_date: DateLike) -> DataFrame:
+    """Per department: person_days, exits, expected_exits and their ratio.
+
+    Persons employed on a day can be gone on the next one, a date of the range. Each group of one
+    level, employment type and tenure band has its own rate of exits over all departments; a
+    department's expected exits are what these rates make of its person-days. A ratio above 1 means
+    more exits than the department's mix explains.
+    """
+    first, last = to_date_value(first_date), to_date_value(last_date)
+    start, stop = F.greatest("date", F.date_sub(first, 1)), F.least(F.coalesce("until", last), last)
+    gone = F.col("before").isNotNull() & F.col("now").isNull() & F.col("date").between(first, last)
+    steps = tenured_standings(events)
+    counted = F.array(
+        F.struct(F.col("now").alias("place"), F.greatest(F.datediff(stop, start), F.lit(0)).alias("days"), F.lit(0).alias("gone")),
+        F.struct(F.col("before").alias("place"), F.lit(0).alias("days"), gone.cast("int").alias("gone")))
+    group = ["level", "employment_type", "tenure_band"]
+    cells = (
+        steps.select(F.inline(counted)).where("place is not null and (days > 0 or gone > 0)").select("place.*", "days", "gone")
+        .groupBy("department", *group).agg(F.sum("days").alias("days"), F.sum("gone").alias("gone"))
+    )
+    alike = Window.partitionBy(*group)
+    expected = F.sum("gone").over(alike) * F.col("days") / F.sum("days").over(alike)
+    return (
+        cells.withColumn("expected", expected).groupBy("department")
+        .agg(F.sum("days").alias("person_days"), F.sum("gone").alias("exits"), F.sum("expected").alias("expected_exits"))
+        .withColumn("ratio", F.col("exits") / F.when(F.col("expected_exits") > 0, F.col("expected_exits")))
+    )
+
+
 def new_hire_retention(events: DataFrame, months: int, last_date: DateLike) -> DataFrame:
     """Per department and month of hire: persons hired, and those employed without a break until
     the same day `months` months later. Hires whose day lies after `last_date` are left out."""

@@ -39,6 +39,20 @@ def run_attrition_mart_build(spark: SparkSession, tables_dir: str, first_month=F
     return spark.read.schema(mart.schema).parquet(join(out, "mart"))
 
 
+def run_attrition_tenure_mart_build(spark: SparkSession, tables_dir: str, first_month=FIRST_MONTH, last_month=LAST_MONTH,
+                                    out_dir: str | None = None) -> DataFrame:
+    """Monthly attrition mart by department and tenure band, built from personnel events."""
+    out = out_dir or new_run_dir(spark, "attrition_tenure_mart_build")
+    mart = em.attrition_by_month(_valid_events(spark, tables_dir), first_month, last_month, by_tenure=True)
+    mart.write.parquet(join(out, "mart"))
+    return spark.read.schema(mart.schema).parquet(join(out, "mart"))
+
+
+def run_attrition_mix_adjusted(spark: SparkSession, tables_dir: str, first_date=FIRST_DATE, last_date=LAST_DATE) -> DataFrame:
+    """Departments that lose more people than their levels, employment types and tenure explain."""
+    return em.attrition_mix_adjusted(_valid_events(spark, tables_dir), first_date, last_date)
+
+
 def run_headcount_movements(spark: SparkSession, tables_dir: str, first_month=FIRST_MONTH,
                             last_month=LAST_MONTH) -> DataFrame:
     """Hires, moves and exits that explain each department's monthly headcount change."""
@@ -64,6 +78,16 @@ standing AS (SELECT days.date, span.* FROM days JOIN span
 employed AS (SELECT * FROM standing WHERE event_type <> 'termination')"""
 
 
+# Every employed day with its tenure band, counted from the first day of an unbroken run of them.
+BANDED_SQL = """
+banded AS (
+  SELECT *, CASE WHEN date < start + INTERVAL 1 YEAR THEN '<1y' WHEN date < start + INTERVAL 3 YEAR THEN '1-3y'
+                 WHEN date < start + INTERVAL 5 YEAR THEN '3-5y' ELSE '5y+' END AS tenure_band
+  FROM (SELECT *, min(date) OVER (PARTITION BY employee_id, run) AS start
+        FROM (SELECT *, date - CAST(row_number() OVER (PARTITION BY employee_id ORDER BY date) AS INTEGER) AS run
+              FROM employed)))"""
+
+
 HEADCOUNT_MART_BUILD_SQL = f"""
 WITH {employed_sql(f"DATE '{FIRST_DATE}'")}
 SELECT date, department, level, employment_type, count(*) AS headcount FROM employed GROUP BY ALL
@@ -89,28 +113,56 @@ SELECT strftime(date, '%Y-%m') AS year_month, department, CAST(sum(opening) AS B
 FROM happened WHERE date BETWEEN DATE '{FIRST_DATE}' AND DATE '{LAST_DATE}' GROUP BY ALL
 """
 
-ATTRITION_MART_BUILD_SQL = f"""
-WITH {employed_sql(f"DATE '{FIRST_DATE}' - 1")},
-stock AS (SELECT last_day(date) AS month, department, count(*) AS person_days FROM employed
+def attrition_months_sql(people: str, employed: str, by: list[str]) -> str:
+    """Monthly counts and rates per group; `people` defines the table `employed` of employed days."""
+
+    def keys(table: str) -> str:
+        return ", ".join(f"{table}.{c}" for c in by)
+
+    def same(a: str, b: str) -> str:
+        return " AND ".join(f"{a}.{c} IS NOT DISTINCT FROM {b}.{c}" for c in by)
+
+    either = ", ".join(f"coalesce(s.{c}, g.{c}) AS {c}" for c in by)
+    return f"""
+WITH {people},
+stock AS (SELECT last_day(date) AS month, {keys(employed)}, count(*) AS person_days FROM {employed}
           WHERE date >= DATE '{FIRST_DATE}' GROUP BY ALL),
-gone AS (SELECT last_day(s.date) AS month, b.department, count(*) AS total,
+gone AS (SELECT last_day(s.date) AS month, {keys('b')}, count(*) AS total,
                 count(*) FILTER (s.termination_type = 'voluntary') AS voluntary,
                 count(*) FILTER (s.termination_type = 'involuntary') AS involuntary
-         FROM standing s JOIN employed b ON b.employee_id = s.employee_id AND b.date + 1 = s.date
-         WHERE s.event_type = 'termination' GROUP BY ALL),
-m AS (SELECT coalesce(s.month, g.month) AS month, coalesce(s.department, g.department) AS department,
+         FROM standing s JOIN {employed} b ON b.employee_id = s.employee_id AND b.date + 1 = s.date
+         WHERE s.event_type = 'termination' AND s.date >= DATE '{FIRST_DATE}' GROUP BY ALL),
+m AS (SELECT coalesce(s.month, g.month) AS month, {either},
              coalesce(person_days, 0) AS person_days, coalesce(total, 0) AS total,
              coalesce(voluntary, 0) AS voluntary, coalesce(involuntary, 0) AS involuntary,
              coalesce(person_days, 0) * ({em.DAY_PARTS} // day(coalesce(s.month, g.month))) AS parts
-      FROM stock s FULL JOIN gone g ON s.month = g.month AND s.department IS NOT DISTINCT FROM g.department),
-y AS (SELECT a.month, a.department, sum(b.total) AS total_12m, sum(b.parts) AS parts_12m, count(*) AS months
-      FROM m a JOIN m b ON a.department IS NOT DISTINCT FROM b.department
+      FROM stock s FULL JOIN gone g ON s.month = g.month AND {same('s', 'g')}),
+y AS (SELECT a.month, {keys('a')}, sum(b.total) AS total_12m, sum(b.parts) AS parts_12m, count(*) AS months
+      FROM m a JOIN m b ON {same('a', 'b')}
        AND datediff('month', b.month, a.month) BETWEEN 0 AND 11 GROUP BY ALL)
-SELECT strftime(m.month, '%Y-%m') AS year_month, m.department, voluntary AS voluntary_terminations,
+SELECT strftime(m.month, '%Y-%m') AS year_month, {keys('m')}, voluntary AS voluntary_terminations,
        involuntary AS involuntary_terminations, total AS total_terminations,
        CAST({pct_sql("total * day(m.month)", "person_days", 2)} AS DECIMAL(38,6)) AS attrition_rate_pct,
        CAST({pct_sql(f"total_12m * months * {em.DAY_PARTS}", "parts_12m", 2)} AS DECIMAL(38,6)) AS rolling_12m_attrition_rate_pct
-FROM m JOIN y ON m.month = y.month AND m.department IS NOT DISTINCT FROM y.department
+FROM m JOIN y ON m.month = y.month AND {same('m', 'y')}
+"""
+
+
+ATTRITION_MART_BUILD_SQL = attrition_months_sql(employed_sql(f"DATE '{FIRST_DATE}' - 1"), "employed", ["department"])
+
+ALL_BANDED_SQL = employed_sql("(SELECT min(effective_date) FROM employment_events)") + "," + BANDED_SQL
+
+ATTRITION_TENURE_MART_BUILD_SQL = attrition_months_sql(ALL_BANDED_SQL, "banded", ["department", "tenure_band"])
+
+ATTRITION_MIX_ADJUSTED_SQL = f"""
+WITH {ALL_BANDED_SQL},
+people AS (SELECT a.department, a.level, a.employment_type, a.tenure_band, b.date IS NULL AS gone
+           FROM banded a LEFT JOIN employed b ON a.employee_id = b.employee_id AND b.date = a.date + 1
+           WHERE a.date BETWEEN DATE '{FIRST_DATE}' - 1 AND DATE '{LAST_DATE}' - 1),
+rated AS (SELECT *, avg(CAST(gone AS INTEGER)) OVER (PARTITION BY level, employment_type, tenure_band) AS rate FROM people)
+SELECT department, count(*) AS person_days, count(*) FILTER (gone) AS exits, sum(rate) AS expected_exits,
+       count(*) FILTER (gone) / nullif(sum(rate), 0) AS ratio
+FROM rated GROUP BY department
 """
 
 NEW_HIRE_RETENTION_SQL = f"""

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from hr_metrics.operators import employment
 from hr_metrics.operators import store as st
 from hr_metrics.operators.attrition import attrition_trend_indicator
 from hr_metrics.operators.masking import mask_columns
@@ -161,3 +162,24 @@ def test_page_exports_hold_what_the_pages_show(spark, odd):
         counts = rows.where("section = 'by_department'")
         assert counts.where("total_terminations is null").count() >= counts.count() * hidden
         assert {r.section for r in rows.where("restricted").select("section").distinct().collect()} == ({"by_department"} if hidden else set())
+
+
+def test_tenure_starts_again_after_a_day_not_employed(spark):
+    """People made up for the test: one hired on 29 February, and one who left, came back and left."""
+    events = spark.createDataFrame([
+        (1, "hire", "2020-02-29", 1, None), (2, "change", "2020-06-01", 1, None),
+        (3, "hire", "2015-01-01", 2, None), (4, "termination", "2021-01-01", 2, "voluntary"),
+        (5, "hire", "2021-02-01", 2, None), (6, "termination", "2021-03-01", 2, None),
+    ], "event_id long, event_type string, effective_date string, employee_id long, termination_type string").selectExpr(
+        "*", "'Sales' as department", "'IC' as level", "'F' as employment_type").withColumn(
+        "effective_date", F.col("effective_date").cast("date"))
+    bands = {(r.employee_id, str(r.date)): r.now and r.now.tenure_band for r in employment.tenured_standings(events).collect()}
+    assert bands == {
+        (1, "2020-02-29"): "<1y", (1, "2020-06-01"): "<1y", (1, "2021-02-28"): "1-3y", (1, "2023-02-28"): "3-5y", (1, "2025-02-28"): "5y+",
+        (2, "2015-01-01"): "<1y", (2, "2016-01-01"): "1-3y", (2, "2018-01-01"): "3-5y", (2, "2020-01-01"): "5y+",
+        (2, "2021-01-01"): None, (2, "2021-02-01"): "<1y", (2, "2021-03-01"): None}
+    months = employment.attrition_by_month(events, "2021-01", "2021-03", by_tenure=True)
+    exits = {(r.year_month, r.tenure_band): (r.total_terminations, r.voluntary_terminations) for r in months.collect() if r.total_terminations}
+    assert exits == {("2021-01", "5y+"): (1, 1), ("2021-03", "<1y"): (1, 0)}
+    # One department alone explains all of its exits.
+    assert employment.attrition_mix_adjusted(events, "2021-01-01", "2021-12-31").first().ratio == pytest.approx(1)
