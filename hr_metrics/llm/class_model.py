@@ -23,6 +23,7 @@ from hr_metrics.llm.text import whole_text, words
 from hr_metrics.plans.workspace import join
 
 CLASSES = 40
+SIDES = CLASSES + 1
 OWN_TYPES = 700
 SWEEPS = 8
 ROUNDS = 3
@@ -146,8 +147,9 @@ def exchange_classes(counts: np.ndarray, classes: int = CLASSES, sweeps: int = S
 
 
 def held_neighbours(rows: DataFrame, of: np.ndarray) -> DataFrame:
-    """word (a number), slot and n: how often each class stands before (its own slot) and after
-    (CLASSES slots on) each held word that the exchange of types hasn't placed."""
+    """word (a number), beside and n: how often each class stands before or after each held word
+    that the exchange of types hasn't placed. `beside` is before * SIDES + after; CLASSES stands for
+    a side that is counted in another row."""
     slots = 2 * CLASSES
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -159,33 +161,33 @@ def held_neighbours(rows: DataFrame, of: np.ndarray) -> DataFrame:
                 at, n = np.unique(ids[places] * slots + first + of[ids[places + beside]], return_counts=True)
                 total[at] += n.astype(np.int32)
         at = np.flatnonzero(total)
-        yield pd.DataFrame({"word": at // slots, "slot": at % slots, "n": total[at]})
+        slot = at % slots
+        beside = np.where(slot < CLASSES, slot * SIDES + CLASSES, CLASSES * SIDES + slot - CLASSES)
+        yield pd.DataFrame({"word": at // slots, "beside": beside, "n": total[at]})
 
-    return rows.select("ids").mapInPandas(count, "word long, slot int, n long")
+    return rows.select("ids").mapInPandas(count, "word long, beside int, n long")
 
 
 def rare_neighbours(rows: DataFrame, of: np.ndarray) -> DataFrame:
-    """The same for each RARE word (a string), with a row for every neighbour."""
+    """The same for each RARE word (a string), with a row for every place."""
 
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             ids = stream(batch["ids"], "<u2")
             places = np.flatnonzero(ids == RARE)
             found = np.concatenate([np.array(r, object) for r in batch["rare"]])
-            slots = np.concatenate([of[ids[places - 1]], CLASSES + of[ids[places + 1]]])
-            yield pd.DataFrame({"word": np.tile(found, 2), "slot": slots, "n": 1})
+            yield pd.DataFrame({"word": found, "beside": of[ids[places - 1]] * SIDES + of[ids[places + 1]], "n": 1})
 
-    return rows.where(F.size("rare") > 0).select("ids", "rare").mapInPandas(find, "word string, slot int, n long")
+    return rows.where(F.size("rare") > 0).select("ids", "rare").mapInPandas(find, "word string, beside int, n long")
 
 
 def likeliest_classes(neighbours: DataFrame, pairs: np.ndarray) -> DataFrame:
     """word, n and class: each word's count, and the class in which its neighbours are likeliest
     by the class bigrams `pairs`."""
-    slots = 2 * CLASSES
     # How much more often than by chance one class follows another; a word's move hardly changes it.
     ties = np.log((pairs + 1) / np.outer(pairs.sum(1) + CLASSES, pairs.sum(0) + CLASSES))
-    gains = np.concatenate([ties, ties.T])[:, 1:]
-    in_one = F.collect_list(F.col("n") * slots + F.col("slot"))
+    nothing = np.zeros((1, CLASSES))
+    gains = np.concatenate([ties, nothing, ties.T, nothing])[:, 1:]
     word_type = neighbours.schema["word"].dataType.simpleString()
 
     def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -193,13 +195,18 @@ def likeliest_classes(neighbours: DataFrame, pairs: np.ndarray) -> DataFrame:
             if not len(batch):
                 continue
             found = np.concatenate(batch["found"].to_list())
-            beside = np.zeros((len(batch), slots))
-            beside[np.repeat(np.arange(len(batch)), batch["found"].map(len)), found % slots] = found // slots
+            row = np.repeat(np.arange(len(batch)), batch["found"].map(len)) * 2 * SIDES
+            n, (before, after) = found // SIDES**2, np.divmod(found % SIDES**2, SIDES)
+            counts = np.bincount(np.concatenate([row + before, row + SIDES + after]), np.tile(n, 2), len(batch) * 2 * SIDES)
+            counts = counts.reshape(len(batch), 2 * SIDES)
             yield pd.DataFrame({
-                "word": batch["word"], "n": beside[:, :CLASSES].sum(1).astype(np.int64), "class": 1 + np.argmax(beside @ gains, 1)})
+                "word": batch["word"], "n": counts[:, :CLASSES].sum(1).astype(np.int64), "class": 1 + np.argmax(counts @ gains, 1)})
 
-    return neighbours.groupBy("word", "slot").agg(F.sum("n").alias("n")).groupBy("word").agg(in_one.alias("found")).mapInPandas(
-        place, f"word {word_type}, n long, class int")
+    return (
+        neighbours.groupBy("word", "beside").agg(F.sum("n").alias("n"))
+        .groupBy("word").agg(F.collect_list(F.col("n") * SIDES**2 + F.col("beside")).alias("found"))
+        .mapInPandas(place, f"word {word_type}, n long, class int")
+    )
 
 
 def held_classes(rows: DataFrame) -> np.ndarray:

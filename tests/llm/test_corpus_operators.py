@@ -267,6 +267,39 @@ def test_url_domains_and_suffixes(spark):
     assert url_reputation.judge_pages(page, outcomes, rules=[]).first().verdict == "allow"
 
 
+def test_learned_url_verdicts_equal_brute_force(spark):
+    rng = random.Random(11)
+    rates = {f"h{h}.site{d}.{top}": rate for top, base in (("org", 0.2), ("info", 0.7)) for d in range(6)
+             for rate in [min(1.0, max(0.0, base + rng.uniform(-0.3, 0.3)))] for h in range(4)}
+    outcomes = [(host, int(rng.random() < rate)) for host, rate in rates.items() for _ in range(rng.choice([1, 2, 5, 60]))]
+    urls = [f"http://{host}/x" for host in [*rates, "new.site1.org", "new.info", "other.dev"]]
+
+    bad, pages = Counter(), Counter()
+    for host, outcome in outcomes:
+        for key in (host, host.split(".", 1)[1], host.rsplit(".", 1)[1]):
+            bad[key] += outcome
+            pages[key] += 1
+    overall = (sum(o for _, o in outcomes) + 1) / (len(outcomes) + 2)
+    posterior = {}
+    for dots in range(3):
+        names = [k for k in pages if k.count(".") == dots]
+        prior = {k: posterior[k.split(".", 1)[1]][0] if dots else overall for k in names}
+        excess = sum((bad[k] - pages[k] * prior[k]) ** 2 - pages[k] * prior[k] * (1 - prior[k]) for k in names)
+        likeness = max(excess / sum(pages[k] * (pages[k] - 1) * prior[k] * (1 - prior[k]) for k in names), 1 / 10_001)
+        strength = max(1 / likeness - 1, 1.0)
+        for k in names:
+            posterior[k] = ((bad[k] + strength * prior[k]) / (pages[k] + strength), pages[k] + strength)
+
+    df = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    rows = url_reputation.judge_pages(df, spark.createDataFrame(outcomes, "host string, bad int"), rules=[]).collect()
+    assert len(rows) == len(urls) and {r.verdict for r in rows} == {"allow", "block"}
+    for row in rows:
+        labels = row.host.split(".")
+        nearest = next((posterior[k] for k in (".".join(labels[i:]) for i in range(len(labels))) if k in posterior), (overall, 10.0))
+        bound = nearest[0] - 1.645 * math.sqrt(nearest[0] * (1 - nearest[0]) / (nearest[1] + 1))
+        assert row.bad_rate_bound == pytest.approx(bound) and row.verdict == ("block" if bound > 0.5 else "allow"), row.host
+
+
 @pytest.mark.parametrize("text, names", [
     # People made up for the test.
     ("Mr SMITH met Mr Smith.", ["SMITH", "Smith"]),
