@@ -39,7 +39,8 @@ def headcount_monthly_average(headcount: DataFrame, conformed: bool = False) ->
 def team_lifecycle(headcount: DataFrame, conformed: bool = False) -> DataFrame:
     """Per department and team of the conformed mart: first and last date, days reported, peak
     daily total and the earliest date reaching it."""
-    rows = conformed_headcount(headcount, conformed).where(F.col("team").isNotNull())
+    # One shuffle by team serves the choice of rows, the daily totals and the result.
+    rows = conformed_headcount(headcount.where(F.col("team").isNotNull()), conformed, ("department", "team"))
     daily = rows.groupBy("department", "team", "date").agg(F.sum("headcount").alias("total"))
     out = daily.groupBy("department", "team").agg(
         F.min("date").alias("first_date"),
@@ -160,6 +161,6 @@ def team_size_quantiles(headcount: DataFrame, as_of: DateLike, accuracy: int = 1
     """Approximate median and 90th percentile of team sizes per department on one date, over the
     conformed mart."""
     day_rows = headcount.where(F.col("date") == to_date_value(as_of))
-    rows = conformed_headcount(day_rows, conformed).where(F.col("team").isNotNull())
+    rows = conformed_headcount(day_rows.where(F.col("team").isNotNull()), conformed, ("department", "team"))
     sizes = rows.groupBy("department", "team").agg(F.sum("headcount").alias("size"))
     return _quantiles(sizes, "department", "size", accuracy)

@@ -76,3 +76,8 @@ def test_latest_date_of_tables_without_any(spark, tmp_path):
     for name, rows in (("empty", []), ("undated", [(None, "Data", None, None, None, 1, None)])):
         spark.createDataFrame(rows, SCHEMAS["headcount_daily"]).coalesce(1).write.parquet(str(tmp_path / name / "headcount_daily.parquet"))
         assert latest_stored_date(spark, str(tmp_path / name), "headcount_daily") is None
+
+
+def test_team_lifecycle_shuffles_rows_once(spark, sf001):
+    plan = hj.run_team_lifecycle(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange ") == 1
