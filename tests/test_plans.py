@@ -81,3 +81,11 @@ def test_latest_date_of_tables_without_any(spark, tmp_path):
 def test_team_lifecycle_shuffles_rows_once(spark, sf001):
     plan = hj.run_team_lifecycle(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange ") == 1
+
+
+def test_headcount_load_shuffles_rows_once_in_date_order(spark, sf001):
+    from hr_metrics.operators.conformance import split_headcount
+    from hr_metrics.sources.tables import read_table
+
+    plan = _plan(split_headcount(read_table(spark, sf001, "headcount_daily"), ["date"], in_order=True)[0])
+    assert plan.count("Exchange ") == 1 and "Exchange rangepartitioning(date" in plan
