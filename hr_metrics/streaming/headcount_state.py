@@ -1,67 +1,32 @@
-"""Stateful department totals per date over a stream of headcount loads.
+"""Department totals per date over a stream of headcount loads.
 
-The state of one (department, date) key is the conformed mart restricted to it: for every grain
-(team, level, employment type, nulls equal to nulls) the valid row with the latest loaded_at,
-ties by largest headcount. A restatement replaces its grain's row, never adds to it, and a
-late row lands in the key of its own date. After each micro-batch every touched key emits its
-new total, which the sink upserts.
+The state is the log of all valid rows seen so far, to which each micro-batch adds its own. From it
+the conformed mart of the dates that a batch touches is taken: for every grain the row with the
+latest loaded_at, ties by largest headcount. So a restatement replaces its grain's row, never adds
+to it, and a late row counts on its own date.
 
-The state lives in Spark's state store, partitioned by key and checkpointed with the query, so
-a micro-batch costs work in proportion to the keys it touches, not to the size of the mart. One
-key holds at most the grains of one department on one day.
+A batch reads the rows of its own dates only. Files hold the rows of one batch, and loads are mostly
+of recent dates, so the files' statistics rule out most of the log.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-
-from hr_metrics.operators.conformance import headcount_checks
-
-STATE_SCHEMA = "teams array<string>, levels array<string>, types array<string>, loaded array<bigint>, counts array<bigint>"
-OUTPUT_SCHEMA = "department string, date date, headcount bigint"
-GRAIN = ["team", "level", "employment_type"]
-
-
-def valid_rows(stream: DataFrame) -> DataFrame:
-    """Stateless filter to the rows the conformed mart accepts."""
-    ok = F.lit(True)
-    for cond, _ in headcount_checks():
-        ok = ok & ~F.coalesce(cond, F.lit(False))
-    return stream.where(ok).select(
-        "department", "date", *GRAIN, "headcount", F.unix_micros("loaded_at").alias("loaded_us")
-    )
-
-
-def make_fold(grain: list[str]):
-    """The per-key state update. Built as a closure so that it is shipped to the executors by
-    value and needs only pandas there, not this package."""
-    columns = [*grain, "loaded_us", "headcount"]
-
-    def fold(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        department, date = key
-        rows = [b[columns] for b in batches]
-        if state.exists:
-            rows.insert(0, pd.DataFrame(dict(zip(columns, state.get))))
-        # The newest load wins, then the larger headcount. A missing team, level or type equals
-        # another missing one.
-        best = pd.concat(rows).sort_values(["loaded_us", "headcount"]).drop_duplicates(grain, keep="last")
-        names = best[grain].astype(object)
-        names = names.where(names.notna(), None)
-        state.update((*[names[c].tolist() for c in grain], best["loaded_us"].tolist(), best["headcount"].tolist()))
-        total = int(best["headcount"].sum())
-        yield pd.DataFrame({"department": [department], "date": [date], "headcount": [total]})
-
-    return fold
-
 
-def headcount_totals_stream(stream: DataFrame) -> DataFrame:
-    """Updated (department, date, headcount) totals for the keys each micro-batch touches."""
-    rows = valid_rows(stream)
-    return rows.groupBy("department", "date").applyInPandasWithState(
-        make_fold(list(GRAIN)), OUTPUT_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout
-    )
+from hr_metrics.operators.conformance import conformed_headcount, valid_headcount
+from hr_metrics.plans.workspace import join
+from hr_metrics.sources.tables import SCHEMAS
+
+
+def changed_totals(spark: SparkSession, log_dir: str, batch: DataFrame, batch_id: int) -> DataFrame:
+    """Add a micro-batch of headcount rows to the log and return department, date and headcount for
+    all dates that it touches. A batch that comes again replaces what it added before."""
+    schema = SCHEMAS["headcount_daily"]
+    path = join(log_dir, f"batch={batch_id}")
+    valid_headcount(batch)[0].write.mode("overwrite").parquet(path)
+    dates = spark.read.schema(schema).parquet(path).select("date").distinct()
+    first, last = dates.agg(F.min("date"), F.max("date")).first()
+    seen = spark.read.schema(schema).parquet(log_dir).select(*schema.fieldNames())
+    touched = seen.where(F.col("date").between(F.lit(first), F.lit(last))).join(F.broadcast(dates), "date", "left_semi")
+    return conformed_headcount(touched).groupBy("department", "date").agg(F.sum("headcount").alias("headcount"))

@@ -15,6 +15,7 @@ from hr_metrics.operators.store import newest_per_key
 from hr_metrics.plans.upsert import upsert_partitions
 from hr_metrics.plans.workspace import join
 from hr_metrics.sources.tables import SCHEMAS
+from hr_metrics.streaming.headcount_state import changed_totals
 
 TOTALS = StructType(
     [
@@ -28,27 +29,28 @@ TOTALS_STORED = StructType(TOTALS.fields[:3] + [StructField("batch", LongType())
 
 
 class HeadcountTotalsSink:
-    """Upserts the absolute (department, date) totals a micro-batch emits into a totals table
-    partitioned by month (see plans.upsert). The newest batch wins per key; the table has one row
-    per department and date, so rewriting the touched months stays small."""
+    """Upserts the absolute (department, date) totals of the dates that a micro-batch of headcount rows
+    touches into a totals table partitioned by month (see plans.upsert). The newest batch wins per
+    key; the table has one row per department and date, so rewriting the touched months stays small."""
 
     def __init__(self, spark: SparkSession, base_dir: str):
         self.spark = spark
         self.totals = join(base_dir, "totals")
         self.state = join(base_dir, "state")
+        self.log = join(base_dir, "log")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        # The upsert reads the batch more than once; keep its rows (one per touched key) instead
-        # of running the stateful step again for each read.
-        batch = batch.persist()
+        # The upsert reads the totals more than once; keep them (one row per department and date)
+        # instead of adding them up again for each read.
+        totals = changed_totals(self.spark, self.log, batch, batch_id).persist()
         try:
-            updates = batch.withColumn("batch", F.lit(batch_id).cast("bigint")).withColumn(
+            updates = totals.withColumn("batch", F.lit(batch_id).cast("bigint")).withColumn(
                 "month", F.date_format("date", "yyyy-MM")
             )
             upsert_partitions(self.spark, self.totals, join(self.state, "staging", f"batch={batch_id}"), updates,
                               TOTALS_STORED, ["department", "date", "month"], ["batch"], "month")
         finally:
-            batch.unpersist()
+            totals.unpersist()
 
     def result(self) -> DataFrame:
         return self.spark.read.schema(TOTALS_STORED).parquet(self.totals).select("department", "date", "headcount")
