@@ -51,11 +51,11 @@ def window_phrases(hashes: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, n
 
 
 def phrases(text: Column) -> Column:
-    """array of struct(phrase, places): the hashes of the phrases that a text's windows choose, and
-    at how many places each is chosen."""
+    """struct of the arrays phrase and places: the hashes of the phrases that a text's windows choose,
+    and at how many places each is chosen. As arrays they take a tenth of the memory of structs."""
 
-    @F.pandas_udf("array<struct<phrase:long,places:long>>")
-    def chosen(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.pandas_udf("phrase array<long>, places array<long>")
+    def chosen(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in batches:
             out = []
             for _, n, hashes, owner in grouped_words(texts.tolist()):
@@ -65,8 +65,8 @@ def phrases(text: Column) -> Column:
                 phrase, of = phrase[first], owner[at[first]]
                 for chosen_ in np.split(phrase, np.searchsorted(of, np.arange(1, n))):
                     names, places = np.unique(chosen_, return_counts=True)
-                    out.append([{"phrase": p, "places": k} for p, k in zip(names.view(np.int64).tolist(), places.tolist())])
-            yield pd.Series(out, dtype=object)
+                    out.append((names.view(np.int64), places))
+            yield pd.DataFrame(out, columns=["phrase", "places"], dtype=object)
 
     return chosen(text)
 
@@ -188,7 +188,7 @@ def remove_repeated_passages(docs: DataFrame, work_dir: str, id_col: str = "doc_
     firsts = digests.groupBy("digest").agg(F.min("doc_id").alias("first_id"))
     copies = digests.join(firsts, "digest").where("doc_id > first_id").select(F.col("doc_id").alias("copy_id")).distinct()
 
-    held = chosen.select("doc_id", F.inline("phrases"))
+    held = chosen.select("doc_id", F.inline(F.arrays_zip("phrases.phrase", "phrases.places")).alias("phrase", "places"))
     shared = held.groupBy("phrase").agg(F.count(F.lit(1)).alias("texts"), F.sum("places").alias("all_places")).where("texts > 1")
     frequent = F.when(F.col("all_places") > FREQUENT_PHRASE, F.col("phrase"))
     of_doc = held.join(shared, "phrase").groupBy("doc_id").agg(

@@ -115,6 +115,11 @@ def test_exact_copies_repeated_and_missing_ids(spark):
     assert sum(r.kept for r in rows) == 2
 
 
+def test_phrases_are_arrays_of_numbers(spark):
+    found = spark.range(1).select(repeated_passages.phrases(F.lit("a")).alias("found")).select("found.*")
+    assert [(f.name, f.dataType.simpleString()) for f in found.schema] == [("phrase", "array<bigint>"), ("places", "array<bigint>")]
+
+
 def test_repeated_passages_equal_brute_force(spark, docs, nothing):
     words = [WORD.findall(t or "") for t in TEXTS]
     seen: dict[tuple, int] = {}
