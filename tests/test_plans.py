@@ -89,3 +89,8 @@ def test_headcount_load_shuffles_rows_once_in_date_order(spark, sf001):
 
     plan = _plan(split_headcount(read_table(spark, sf001, "headcount_daily"), ["date"], in_order=True)[0])
     assert plan.count("Exchange ") == 1 and "Exchange rangepartitioning(date" in plan
+
+
+def test_packing_gathers_each_value_once(spark, sf001, full_plan_strings):
+    gathered = [line for line in _plan(vj.run_records_json_pack(spark, sf001)).split("\n") if "collect_list(" in line]
+    assert gathered and not any("date_format" in line for line in gathered)
