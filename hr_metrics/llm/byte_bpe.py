@@ -39,7 +39,16 @@ def code_points(ranges: str) -> str:
     return "".join("-".join(chr(int(c, 16)) for c in part.split("-")) for part in ranges.split(" "))
 
 
-LATER = regex.compile(f"[{code_points(LATER_LETTERS)}{code_points(LATER_NUMBERS)}]")
+def marked(ranges: str) -> np.ndarray:
+    """For every code point, whether it lies in these ranges."""
+    marks = np.zeros(0x110000, bool)
+    for part in ranges.split(" "):
+        ends = [int(c, 16) for c in part.split("-")]
+        marks[ends[0]:ends[-1] + 1] = True
+    return marks
+
+
+LATER = marked(f"{LATER_LETTERS} {LATER_NUMBERS}")
 PRE_TOKEN = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 )
@@ -68,9 +77,14 @@ def byte_symbols() -> list[str]:
     return [chr(b if b in visible else next(spare)) for b in range(256)]
 
 
+def has_later(text: str) -> bool:
+    """Whether a text has letters or numbers of a later Unicode version."""
+    return not text.isascii() and bool(LATER[np.frombuffer(text.encode("utf-32-le"), np.uint32)].any())
+
+
 def pre_tokens(text: str) -> list[str]:
     """The pieces of a text that are encoded on their own."""
-    return (CAREFUL_PRE_TOKEN if not text.isascii() and LATER.search(text) else PRE_TOKEN).findall(text)
+    return (CAREFUL_PRE_TOKEN if has_later(text) else PRE_TOKEN).findall(text)
 
 
 class ByteBpe:
@@ -87,6 +101,7 @@ class ByteBpe:
         self.pair_keys = np.append(keys[order], NO_MERGE)
         self.pair_ranks = np.append(order, NO_MERGE)
         self.merged_ids = np.array([vocab[a + b] for a, b in merges], np.int64)
+        self.byte_pair_ranks = self.ranks(np.repeat(self.byte_ids, 256), np.tile(self.byte_ids, 256))
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.special_split = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
         self.chunks: dict[str, bytes] = {}
@@ -101,13 +116,14 @@ class ByteBpe:
         """The ids of each distinct pre-token as little-endian unsigned 32-bit integers."""
         raw = [p.encode("utf-8") for p in distinct]
         size = np.fromiter(map(len, raw), np.int64, len(raw))
-        ids = self.byte_ids[np.frombuffer(b"".join(raw), np.uint8)]
+        data = np.frombuffer(b"".join(raw), np.uint8)
+        ids = self.byte_ids[data]
         place = np.arange(len(ids))  # where a symbol began, to put finished ones back in order
         kept = np.full(len(ids), -1, np.int64)
         n_ids = np.zeros(len(raw), np.int64)
         seq = np.flatnonzero(size)
         size = size[seq]
-        rank = np.append(self.ranks(ids[:-1], ids[1:]), NO_MERGE)
+        rank = np.append(self.byte_pair_ranks[data[:-1].astype(np.int64) << 8 | data[1:]], NO_MERGE)
         rank[np.cumsum(size) - 1] = NO_MERGE  # a sequence's last symbol has no partner
         while len(ids):
             first = np.cumsum(size) - size
@@ -190,7 +206,7 @@ class ByteBpe:
         split = [t.split(" ") for t in texts]
         new = set().union(*[set(chunks[1:]).difference(known) for chunks in split])
         # Texts with other white space beside a space are cut with more care and not remembered.
-        odd = {c for c in new if not c or c[0].isspace() or c[-1].isspace()}
+        odd = {c for c in new if not c or c.strip() != c}
         new = list(new - odd)
         known.update(zip(new, self.encode_chunks([" " + c for c in new])))
         spaced = [not odd.isdisjoint(chunks) or chunks[0][-1:].isspace() or not chunks[0] for chunks in split]

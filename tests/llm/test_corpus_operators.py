@@ -70,6 +70,22 @@ def nothing(spark):
     return spark.createDataFrame([], SCHEMA)
 
 
+def test_later_letters_and_numbers_are_found_by_code_point():
+    ranges = f"{byte_bpe.LATER_LETTERS} {byte_bpe.LATER_NUMBERS}".split(" ")
+    ends = [(int(r.split("-")[0], 16), int(r.split("-")[-1], 16)) for r in ranges]
+    for first, last in ends:
+        for c in (first - 1, first, last, last + 1):
+            assert byte_bpe.has_later(f"a {chr(c)} b") == any(a <= c <= b for a, b in ends), hex(c)
+    assert not byte_bpe.has_later("") and not byte_bpe.has_later("plain") and not byte_bpe.has_later("é 中 \U0001F600")
+
+
+@needs_tokenizers
+def test_ranks_of_byte_pairs_are_those_of_their_symbols():
+    bpe = byte_bpe.load(byte_bpe.default_vocabulary())
+    left, right = (x.ravel() for x in np.indices((256, 256)))
+    assert (bpe.byte_pair_ranks[left << 8 | right] == bpe.ranks(bpe.byte_ids[left], bpe.byte_ids[right])).all()
+
+
 @needs_tokenizers
 def test_token_counts_equal_the_library(docs):
     import tokenizers
