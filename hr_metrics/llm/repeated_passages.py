@@ -81,9 +81,27 @@ def text_windows(texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray, np.
             yield windows[i:j] - begin, phrase[i:j], at[i:j] - begin
 
 
+def joined_windows(words: list[bytes], places: list[int]) -> list[list]:
+    """[start, stop, window] from the ascending places of windows. Equal windows that overlap or
+    follow each other without a gap are one row, from the first one's start to the last one's stop:
+    a text that repeats a few words over and over has a few rows, not one for each repetition."""
+    rows: list[list] = []
+    latest: dict[bytes, list] = {}
+    for at in places:
+        window = b" ".join(words[at:at + WINDOW_WORDS])
+        row = latest.get(window)
+        if row and at <= row[1]:
+            row[1] = at + WINDOW_WORDS
+        else:
+            latest[window] = row = [at, at + WINDOW_WORDS, window]
+            rows.append(row)
+    return rows
+
+
 def stretches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """From doc_id, text, shared and frequent (phrases): the words of the windows that chose one
-    place of a shared phrase, as one stretch; those of a frequent phrase window by window."""
+    place of a shared phrase, as one stretch of n_words from `at` on; the `joined_windows` of
+    frequent phrases one by one, as `single` rows without a phrase."""
     for rows in batches:
         out = []
         chosen = text_windows(rows["text"].tolist())
@@ -92,14 +110,16 @@ def stretches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             words = text.encode("utf-8").split()
             held = np.isin(phrase, np.asarray(shared, np.int64).view(np.uint64))
             often = np.isin(phrase, np.asarray(frequent, np.int64).view(np.uint64))
-            for single in (False, True):
-                w, p, a = (x[held & (often == single)] for x in (windows, phrase, at))
-                first = np.flatnonzero(np.append(True, (a[1:] != a[:-1]) | single)) if len(w) else []
-                last = np.append(first[1:], len(w)) - 1 if len(w) else []
-                out += [
-                    (p[i], doc_id, w[i], b" ".join(words[w[i]:w[j] + WINDOW_WORDS]).decode("utf-8"), single)
-                    for i, j in zip(first, last)]
-        frame = pd.DataFrame(out, columns=["phrase", "doc_id", "at", "words", "single"])
+            w, p, a = (x[held & ~often] for x in (windows, phrase, at))
+            first = np.flatnonzero(np.append(True, a[1:] != a[:-1])) if len(w) else []
+            last = np.append(first[1:], len(w)) - 1 if len(w) else []
+            out += [
+                (p[i], doc_id, w[i], w[j] + WINDOW_WORDS - w[i], b" ".join(words[w[i]:w[j] + WINDOW_WORDS]).decode("utf-8"), False)
+                for i, j in zip(first, last)]
+            out += [
+                (0, doc_id, start, stop - start, window.decode("utf-8"), True)
+                for start, stop, window in joined_windows(words, windows[held & often].tolist())]
+        frame = pd.DataFrame(out, columns=["phrase", "doc_id", "at", "n_words", "words", "single"])
         yield frame.assign(phrase=frame["phrase"].to_numpy(np.uint64).view(np.int64))
 
 
@@ -195,11 +215,11 @@ def remove_repeated_passages(docs: DataFrame, work_dir: str, id_col: str = "doc_
         F.collect_set("phrase").alias("shared"), F.collect_set(frequent).alias("frequent"))
     path = join(work_dir, "stretches")
     texts.join(of_doc.join(copies, F.col("doc_id") == F.col("copy_id"), "left_anti"), "doc_id").mapInPandas(
-        stretches, "phrase long, doc_id long, at long, words string, single boolean").write.parquet(path)
+        stretches, "phrase long, doc_id long, at long, n_words long, words string, single boolean").write.parquet(path)
     found = docs.sparkSession.read.parquet(path)
 
     spans = "doc_id long, start long, stop long"
-    sharded = found.where("not single").drop("single").repartition("phrase").sortWithinPartitions("phrase").mapInPandas(locate_sorted, spans)
+    sharded = found.where("not single").drop("n_words", "single").repartition("phrase").sortWithinPartitions("phrase").mapInPandas(locate_sorted, spans)
     single = found.where("single")
     earliest = single.groupBy("words").agg(F.min("doc_id").alias("earliest"))
     # The second key makes Spark shuffle both sides for the join, so that it can split a window
@@ -207,7 +227,7 @@ def remove_repeated_passages(docs: DataFrame, work_dir: str, id_col: str = "doc_
     compared = (
         single.withColumn("size", F.length("words"))
         .join(earliest.withColumn("size", F.length("words")), ["words", "size"]).where("earliest < doc_id")
-        .select("doc_id", F.col("at").alias("start"), (F.col("at") + WINDOW_WORDS).alias("stop"))
+        .select("doc_id", F.col("at").alias("start"), (F.col("at") + F.col("n_words")).alias("stop"))
     )
     removed = sharded.unionByName(compared).groupBy("doc_id").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
     marked = removed.join(copies, F.col("doc_id") == F.col("copy_id"), "full").select(

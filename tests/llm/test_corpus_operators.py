@@ -152,6 +152,34 @@ def test_repeated_passages_equal_brute_force(spark, docs, nothing):
     assert repeated_passages.remove_repeated_passages(nothing, new_run_dir(spark, "test")).count() == 0
 
 
+def test_repetitions_of_frequent_phrases_are_compared_once(spark, monkeypatch):
+    monkeypatch.setattr(repeated_passages, "FREQUENT_PHRASE", 0)
+    rng = random.Random(3)
+    unlike = [" ".join(f"u{rng.randrange(10**6)}" for _ in range(20)) for _ in range(4)]
+    footer = " ".join(f"f{i}" for i in range(13))
+    texts = [
+        "over again " * 300, "first " + "over again " * 400 + "last", f"{unlike[0]} " + "over again " * 7,
+        f"{footer} {footer} {unlike[1]} {footer}", f"{unlike[2]} {footer} {footer} {footer} x {footer}",
+        unlike[3], "over " * 40, "again " + "over " * 50,
+    ]
+    words = [t.split() for t in texts]
+    seen: dict[tuple, int] = {}
+    for i, found in enumerate(words):
+        for at in range(len(found) - 12):
+            seen.setdefault(tuple(found[at:at + 13]), i)
+    work_dir = new_run_dir(spark, "test")
+    rows = repeated_passages.remove_repeated_passages(frame(spark, texts), work_dir).collect()
+    assert len(rows) == len(texts)
+    for row in rows:
+        found = words[row.doc_id]
+        gone = {at + k for at in range(len(found) - 12) if seen[tuple(found[at:at + 13])] < row.doc_id for k in range(13)}
+        kept = " ".join(w for k, w in enumerate(found) if k not in gone)
+        assert (row.n_words, row.n_removed, row.kept_text) == (len(found), len(gone), kept), row.doc_id
+    compared = spark.read.parquet(f"{work_dir}/stretches")
+    assert compared.where("single and doc_id in (0, 1)").count() <= 6
+    assert compared.where("not single").count() == 0
+
+
 def test_near_copies_find_all_similar_texts(spark, docs, nothing):
     def shingles(text):
         found = WORD.findall((text or "").translate(LOWER))
